@@ -146,3 +146,18 @@ FROM x GROUP BY 1"""
 
 DAY_PARTITIONED_LOG_WRITE_SQL = f"""
 SELECT CASE WHEN epoch_s IS NOT NULL THEN {DAY} END AS day, count(*) AS rows FROM read_log GROUP BY 1"""
+
+STREAM_DEDUPE_SQL = DEDUPE_READ_LOG_SQL
+
+STREAMING_READ_COUNTS_UPSERT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM read_log WHERE article_id IS NOT NULL AND epoch_s IS NOT NULL)
+SELECT {DAY} AS day, article_id, count(*) AS reads, count(DISTINCT user_id) AS users FROM d GROUP BY 1, 2"""
+
+STREAMING_PREFERENCES_SQL = READ_LOG_PREFERENCES_SQL
+
+TEN_MINUTE_ACTIVITY_STREAM_SQL = """
+WITH b AS (SELECT make_timestamp((epoch_s - (((epoch_s % 600) + 600) % 600)) * 1000000) AS bucket_start, user_id
+           FROM read_log WHERE epoch_s IS NOT NULL AND epoch_us(recv_ts) - epoch_s * 1000000 <= 3600000000)
+SELECT bucket_start, strftime(bucket_start, '%Y-%m-%d %H:%M:%S') AS bucket_text,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM b GROUP BY 1"""
