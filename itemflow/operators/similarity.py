@@ -162,3 +162,62 @@ def item_similarity(
             *by, "item_a", "item_b", F.col("co_users").cast("double").alias("similarity")
         )
     raise ValueError(f"unknown similarity method {method!r}; expected one of {METHODS}")
+
+
+def _uniform(*cols, seed: int) -> F.Column:
+    """A deterministic value in [0, 1) from a hash of ``cols`` and ``seed``."""
+    bits = F.xxhash64(*cols, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(1 << 53))
+
+
+def approx_cosine_similarity(
+    prefs: DataFrame,
+    gamma: float = 40.0,
+    min_similarity: float = 0.5,
+    seed: int = 17,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Strongly related item pairs (cosine >= ``min_similarity``) at a fraction of the cost.
+
+    Candidates come from weight-proportional sampling in the spirit of DIMSUM
+    (Zadeh and Goel, 2013): every (user, item) entry is kept with probability
+    min(1, sqrt(gamma) * |p(u, item)| / |item|). Entries of popular items,
+    which dominate the cost of pairing, have small normalised weights and are
+    thinned out; a pair with cosine s keeps about gamma * s co-users in
+    expectation (all of them when a single co-user carries the similarity),
+    so pairs at or above ``min_similarity`` are found with high probability. Each candidate's similarity is then computed
+    exactly by joining it back to its items' preferences (starting from the
+    item with fewer users), so every returned value is the exact cosine; only
+    recall is approximate. Sampling is a hash of (user, item, seed), so runs
+    are repeatable.
+    """
+    p = _item_stats(summed_preferences(prefs), ()).where(F.col("norm2") > 0)
+    keep = F.least(F.lit(1.0), F.lit(gamma**0.5) * F.abs(F.col("pref")) / F.sqrt(F.col("norm2")))
+    sampled = p.where(_uniform("user_id", "item_id", seed=seed) < keep).select("user_id", "item_id", "pref")
+    candidates = (
+        co_held_pairs(sampled, (), block_rows).select("item_a", "item_b").distinct()
+    )
+    stats = p.select("item_id", "norm2", "users").distinct()
+    c = (
+        candidates.join(stats.select(F.col("item_id").alias("item_a"), F.col("norm2").alias("n2a"), F.col("users").alias("ua")), "item_a")
+        .join(stats.select(F.col("item_id").alias("item_b"), F.col("norm2").alias("n2b"), F.col("users").alias("ub")), "item_b")
+    )
+    # Walk the users of the rarer item of each candidate, then look the other item up per user.
+    oriented = c.select(
+        "item_a",
+        "item_b",
+        "n2a",
+        "n2b",
+        F.when(F.col("ua") <= F.col("ub"), F.col("item_a")).otherwise(F.col("item_b")).alias("x"),
+        F.when(F.col("ua") <= F.col("ub"), F.col("item_b")).otherwise(F.col("item_a")).alias("y"),
+    )
+    px = p.select(F.col("item_id").alias("x"), F.col("user_id").alias("u"), F.col("pref").alias("px"))
+    walked = grid_join(oriented, px, ["x"], ["y"], ["u"], block_rows)
+    py = p.select(F.col("item_id").alias("y"), F.col("user_id").alias("u"), F.col("pref").alias("py"))
+    dots = walked.join(py, ["y", "u"]).groupBy("item_a", "item_b").agg(
+        F.sum(F.col("px") * F.col("py")).alias("dot"), F.max("n2a").alias("n2a"), F.max("n2b").alias("n2b")
+    )
+    sims = dots.select(
+        "item_a", "item_b", (F.col("dot") / F.sqrt(F.col("n2a") * F.col("n2b"))).alias("similarity")
+    )
+    return sims.where(F.col("similarity") >= min_similarity)

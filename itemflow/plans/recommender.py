@@ -256,3 +256,8 @@ def click_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 property values per event user by cosine over event counts, every neighbour counted."""
     p = click_preferences(spark, data_dir)
     return rec.recommend(p, sim.cosine_similarity(p), top_n=10)
+
+
+def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article pairs with cosine at least 0.5, found by sampling and verified exactly."""
+    return sim.approx_cosine_similarity(preferences(spark, data_dir))

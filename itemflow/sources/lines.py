@@ -86,3 +86,20 @@ def read_preferences(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_similarities(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Typed similarities from a tab-delimited text file or folder."""
     return parse_similarities(read_text_lines(spark, path))
+
+
+def read_preferences_by_codec(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Typed preferences from text folders stored with different compression codecs.
+
+    ``folders`` maps a codec name to its folder; Hadoop picks the codec of each
+    file from its extension (.gz, .bz2, .deflate, .snappy). Output: codec,
+    user_id, item_id, pref.
+    """
+    parts = [
+        read_preferences(spark, path).select(F.lit(codec).alias("codec"), "user_id", "item_id", "pref")
+        for codec, path in folders.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
