@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 from itemflow.functions.text import is_finite
 from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join
+from itemflow.workspace import materialize
 
 # Scores and similarities are rounded to this many decimals for ranking only,
 # so that sums equal in exact arithmetic but different in the last bits (sum
@@ -33,6 +34,10 @@ RANK_DECIMALS = 9
 
 _WINDOW_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Largest edge table (directed edges after pruning) that scoring broadcasts.
+# About 80 bytes per edge in memory, so this bound keeps the broadcast near 400 MB.
+BROADCAST_EDGE_ROWS = 5_000_000
+
 
 def _allow_group_limit(df: DataFrame, k: int) -> None:
     """Let the optimizer use a partial per-group limit for top ``k`` ranking.
@@ -161,6 +166,51 @@ def preview_scores(scores: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _scores_by_user(x: DataFrame) -> DataFrame:
+    contribution = F.when(
+        is_finite(F.col("pref")) & (F.col("seen") == 0), F.col("pref") * F.col("similarity")
+    )
+    agg = x.groupBy("user_id", "neighbor_id").agg(
+        F.sum(contribution).alias("score"),
+        F.count(contribution).alias("_n"),
+        F.max("seen").alias("_seen"),
+    )
+    return agg.where((F.col("_n") > 0) & (F.col("_seen") == 0)).select(
+        "user_id", F.col("neighbor_id").alias("item_id"), "score"
+    )
+
+
+def unseen_scores_broadcast(prefs: DataFrame, edges: DataFrame, hot_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Unseen candidate scores with the (size-checked) edge table broadcast.
+
+    Preferences are hash-partitioned by user and joined map-side with the
+    edges, so each user's contributions are summed in the task that made
+    them: the (user, candidate) rows, the largest intermediate, are never
+    shuffled. Every item of the edge table also gets a self edge marked
+    ``seen``, so a user's own preference rows (of any value) flag the items
+    to exclude within the same aggregate. Users with more than ``hot_rows``
+    preference rows are split by a hash of the item across several tasks and
+    finish with one shuffle of their partial sums.
+    """
+    spark = prefs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select("item_id", "neighbor_id", "similarity", F.lit(0).alias("seen"))
+    own = edges.select("item_id").distinct().select(
+        "item_id", F.col("item_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity"), F.lit(1).alias("seen")
+    )
+    ext = F.broadcast(e.unionByName(own))
+    p = prefs.select("user_id", "item_id", "pref")
+    hot = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+    normal = p.join(hot.select("user_id"), "user_id", "left_anti").repartition(parts, "user_id")
+    heavy = (
+        p.join(hot, "user_id")
+        .withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.ceil(F.col("_rows") / F.lit(hot_rows))))
+        .repartition(parts, "user_id", "_salt")
+        .drop("_rows", "_salt")
+    )
+    return _scores_by_user(normal.join(ext, "item_id")).unionByName(_scores_by_user(heavy.join(ext, "item_id")))
+
+
 def scored_candidates(
     prefs: DataFrame,
     sims: DataFrame,
@@ -181,6 +231,7 @@ def recommend(
     neighbors: int | None = None,
     min_score: float | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    broadcast_edge_rows: int | None = BROADCAST_EDGE_ROWS,
 ) -> DataFrame:
     """Top ``top_n`` unseen items per user: user_id, item_id, score, rank.
 
@@ -190,7 +241,21 @@ def recommend(
     scores with every edge; ``neighbors=k`` keeps each item's k best edges.
     ``min_score`` keeps only scores strictly above it. Users without unseen
     candidates get no rows.
+
+    When the pruned edge table has at most ``broadcast_edge_rows`` rows it is
+    broadcast (:func:`unseen_scores_broadcast`); otherwise, or with
+    ``broadcast_edge_rows=None``, both sides are shuffled by item through a
+    :func:`grid_join` and the scores are shuffled by (user, item).
     """
-    scores = scored_candidates(prefs, sims, neighbors, block_rows)
+    edges = symmetrize(sims)
+    edges = top_k_neighbors(edges, neighbors).drop("rank") if neighbors is not None else finite_edges(edges)
+    if broadcast_edge_rows:
+        # The edge table is written once; its row count (from file metadata)
+        # decides whether it is small enough to broadcast.
+        edges = materialize(edges, "scoring-edges")
+        if edges.count() <= broadcast_edge_rows:
+            unseen = unseen_scores_broadcast(prefs, edges, block_rows)
+            return top_n_per_user(min_score_filter(unseen, min_score), top_n)
+    scores = score_candidates(score_contributions(candidate_join(prefs, edges, block_rows)))
     unseen = min_score_filter(exclude_seen(scores, prefs), min_score)
     return top_n_per_user(unseen, top_n)

@@ -6,10 +6,10 @@ third of the input makes one task produce (left rows x right rows) of that key.
 ``gl`` blocks and the right rows into ``gr`` blocks, each left row is copied
 to the ``gr`` right blocks and each right row to the ``gl`` left blocks, and
 the join runs on (key, left block, right block). Every matching pair meets in
-exactly one task, and each task sees at most about ``block_rows`` rows from
-each side. Keys below ``block_rows`` on both sides get one block and no copies.
+exactly one task, and each task produces at most about ``block_rows``
+squared rows. Keys whose output is below that get one block and no copies.
 
-The hot-key table has at most (rows / block_rows) entries, so adaptive
+The hot-key table has at most (left rows / block_rows) entries, so adaptive
 execution can broadcast it; its join with each side is a left join that
 adaptive skew handling can split.
 """
@@ -21,23 +21,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 20000
+DEFAULT_BLOCK_ROWS = 2000
 
 
 def hot_key_blocks(
     left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int
 ) -> DataFrame:
-    """Keys whose rows exceed ``block_rows`` on either side, with block counts."""
+    """Keys whose output (left rows x right rows) exceeds ``block_rows`` squared.
+
+    Such a key gets ``g = ceil(output / block_rows^2)`` tasks. The larger side
+    is cut into up to ``g`` blocks and the smaller side into the rest, so each
+    task produces at most about ``block_rows^2`` rows while the copies made
+    (each row copied once per block of the other side) stay few.
+    """
     lc = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_ln"))
     rc = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_rn"))
+    budget = float(block_rows) * float(block_rows)
+    g = F.ceil(F.col("_ln") * F.col("_rn") / F.lit(budget))
+    big_left = F.col("_ln") >= F.col("_rn")
+    g_big = F.least(g, F.greatest(F.col("_ln"), F.col("_rn")))
+    g_small = F.ceil(g / g_big)
     return (
         lc.join(rc, list(on), "inner")
+        .where(F.col("_ln") * F.col("_rn") > F.lit(budget))
         .select(
             *on,
-            F.ceil(F.col("_ln") / F.lit(block_rows)).cast("int").alias("_gl"),
-            F.ceil(F.col("_rn") / F.lit(block_rows)).cast("int").alias("_gr"),
+            F.when(big_left, g_big).otherwise(g_small).cast("int").alias("_gl"),
+            F.when(big_left, g_small).otherwise(g_big).cast("int").alias("_gr"),
         )
-        .where((F.col("_gl") > 1) | (F.col("_gr") > 1))
     )
 
 

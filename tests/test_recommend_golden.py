@@ -83,3 +83,22 @@ def test_other_methods(prefs):
     assert jac[("A", "B")] == round(1 / 3, 6) and jac[("B", "D")] == round(1 / 3, 6)
     with pytest.raises(ValueError):
         sim.item_similarity(prefs, "euclid")
+
+
+@pytest.mark.parametrize("edge_rows, hot_rows", [(None, 2), (1000, 1), (1000, 2), (1000, 1000)])
+def test_scoring_paths_agree(prefs, edge_rows, hot_rows):
+    s = sim.cosine_similarity(prefs)
+    got = recs(rec.recommend(prefs, s, 20, block_rows=hot_rows, broadcast_edge_rows=edge_rows))
+    assert got == {
+        ("u1", "C"): (3.36, 1), ("u1", "D"): (1.92, 2), ("u2", "B"): (3.36, 1), ("u2", "D"): (1.92, 2),
+        ("u3", "A"): (3.36, 1), ("u4", "B"): (1.44, 1), ("u4", "C"): (1.44, 2)}
+
+
+def test_nan_preferences_mark_seen_but_do_not_score(spark):
+    rows = PREFS + [("u4", "C", float("nan")), ("u1", "D", float("nan"))]
+    p = spark.createDataFrame(rows, "user_id string, item_id string, pref double")
+    s = sim.cosine_similarity(p)
+    for edge_rows in (None, 1000):
+        got = recs(rec.recommend(p, s, 20, broadcast_edge_rows=edge_rows))
+        assert ("u4", "C") not in got and ("u1", "D") not in got
+        assert got[("u1", "C")] == (3.36, 1) and got[("u4", "B")] == (1.44, 1)
