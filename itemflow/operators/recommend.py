@@ -193,7 +193,7 @@ def unseen_scores_broadcast(prefs: DataFrame, edges: DataFrame, hot_rows: int =
     finish with one shuffle of their partial sums.
     """
     spark = prefs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     e = edges.select("item_id", "neighbor_id", "similarity", F.lit(0).alias("seen"))
     own = edges.select("item_id").distinct().select(
         "item_id", F.col("item_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity"), F.lit(1).alias("seen")

@@ -53,12 +53,11 @@ def drop_heavy_users(prefs: DataFrame, max_items: int, by: Sequence[str] = ()) -
 
 
 def _item_stats(prefs: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = [*by, "item_id"]
-    stats = prefs.groupBy(*keys).agg(
+    """Per item: squared norm and number of users."""
+    return prefs.groupBy(*by, "item_id").agg(
         F.sum(F.col("pref") * F.col("pref")).alias("norm2"),
         F.count(F.lit(1)).alias("users"),
     )
-    return prefs.join(stats, keys, "inner")
 
 
 def co_held_pairs(
@@ -66,41 +65,37 @@ def co_held_pairs(
 ) -> DataFrame:
     """One row per user and unordered pair of items the user holds (item_a < item_b).
 
-    ``prefs`` must be unique per (by, user, item) and may carry ``norm2`` and
-    ``users`` per item. Output columns: by, user_id, item_a, item_b, pref_a,
-    pref_b, and the per-item columns suffixed _a / _b.
+    ``prefs`` must be unique per (by, user, item). Output columns: by,
+    user_id, item_a, item_b, pref_a, pref_b.
     """
-    extra = [c for c in ("norm2", "users") if c in prefs.columns]
     on = [*by, "user_id"]
-    a = prefs.select(
-        *on,
-        F.col("item_id").alias("item_a"),
-        F.col("pref").alias("pref_a"),
-        *[F.col(c).alias(c + "_a") for c in extra],
-    )
-    b = prefs.select(
-        *on,
-        F.col("item_id").alias("item_b"),
-        F.col("pref").alias("pref_b"),
-        *[F.col(c).alias(c + "_b") for c in extra],
-    )
+    a = prefs.select(*on, F.col("item_id").alias("item_a"), F.col("pref").alias("pref_a"))
+    b = prefs.select(*on, F.col("item_id").alias("item_b"), F.col("pref").alias("pref_b"))
     return grid_join(
         a, b, on, ["item_a"], ["item_b"], block_rows, condition=F.col("item_a") < F.col("item_b")
     )
 
 
-def _pair_aggregate(with_stats: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
-    pairs = co_held_pairs(with_stats, by, block_rows)
+def _pair_aggregate(prefs: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
+    """Per co-held pair: dot product and number of common users.
+
+    The pair rows carry only ids and one product, so the shuffle that groups
+    them stays narrow; per-item statistics are joined to the (much smaller)
+    aggregated pairs afterwards.
+    """
+    pairs = co_held_pairs(prefs, by, block_rows)
     return pairs.groupBy(*by, "item_a", "item_b").agg(
         F.sum(F.col("pref_a") * F.col("pref_b")).alias("dot"),
         F.count(F.lit(1)).alias("co_users"),
-        F.max("norm2_a").alias("norm2_a"),
-        F.max("norm2_b").alias("norm2_b"),
-        F.max("users_a").alias("users_a"),
-        F.max("users_b").alias("users_b"),
     )
 
 
+def _with_item_stats(pairs: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    sa = stats.select(*by, F.col("item_id").alias("item_a"), F.col("norm2").alias("norm2_a"), F.col("users").alias("users_a"))
+    sb = stats.select(*by, F.col("item_id").alias("item_b"), F.col("norm2").alias("norm2_b"), F.col("users").alias("users_b"))
+    return pairs.join(sa, [*by, "item_a"]).join(sb, [*by, "item_b"])
+
+
 def cosine_similarity(
     prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
@@ -109,8 +104,9 @@ def cosine_similarity(
     ``prefs`` are raw (user_id, item_id, pref) rows; non-finite values are
     dropped and repeats summed first. Items with a zero norm give no pairs.
     """
-    p = _item_stats(summed_preferences(prefs, by), by).where(F.col("norm2") > 0)
-    agg = _pair_aggregate(p, by, block_rows)
+    p = summed_preferences(prefs, by)
+    stats = _item_stats(p, by).where(F.col("norm2") > 0)
+    agg = _with_item_stats(_pair_aggregate(p, by, block_rows), stats, by)
     return agg.select(
         *by,
         "item_a",
@@ -132,7 +128,8 @@ def jaccard_similarity(
     prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Jaccard similarity of the user sets of each co-held pair."""
-    agg = _pair_aggregate(_item_stats(summed_preferences(prefs, by), by), by, block_rows)
+    p = summed_preferences(prefs, by)
+    agg = _with_item_stats(_pair_aggregate(p, by, block_rows), _item_stats(p, by), by)
     return agg.select(
         *by,
         "item_a",
@@ -191,7 +188,8 @@ def approx_cosine_similarity(
     recall is approximate. Sampling is a hash of (user, item, seed), so runs
     are repeatable.
     """
-    p = _item_stats(summed_preferences(prefs), ()).where(F.col("norm2") > 0)
+    summed = summed_preferences(prefs)
+    p = summed.join(_item_stats(summed, ()).where(F.col("norm2") > 0), "item_id")
     keep = F.least(F.lit(1.0), F.lit(gamma**0.5) * F.abs(F.col("pref")) / F.sqrt(F.col("norm2")))
     sampled = p.where(_uniform("user_id", "item_id", seed=seed) < keep).select("user_id", "item_id", "pref")
     candidates = (
