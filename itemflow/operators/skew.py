@@ -56,6 +56,14 @@ def _blocks(n: Column) -> Column:
     return F.coalesce(n, F.lit(1))
 
 
+def _plain_join(left: DataFrame, right: DataFrame, on: list[str], condition: Column | None) -> DataFrame:
+    if condition is None:
+        return left.join(right, on, "inner")
+    r = right.select(*[F.col(c).alias("_r_" + c) if c in on else F.col(c) for c in right.columns])
+    cond = [F.col(k) == F.col("_r_" + k) for k in on] + [condition]
+    return left.join(r, cond, "inner").drop(*["_r_" + k for k in on])
+
+
 def grid_join(
     left: DataFrame,
     right: DataFrame,
@@ -64,16 +72,22 @@ def grid_join(
     right_spread: Sequence[str],
     block_rows: int = DEFAULT_BLOCK_ROWS,
     condition: Column | None = None,
+    check_first: bool = False,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``on``, splitting hot keys.
 
     ``left_spread`` / ``right_spread`` are the columns hashed to pick a row's
     block; they should vary within a key. Apart from ``on``, the two sides must
     have distinct column names. ``condition`` is an extra join predicate over
-    the columns of both sides.
+    the columns of both sides. With ``check_first`` the hot-key table is
+    computed once up front (a small aggregate); when it is empty the plain
+    join is planned instead of the grid.
     """
     on = list(on)
     hot = hot_key_blocks(left, right, on, block_rows)
+    if check_first and hot.limit(1).count() == 0:
+        # No key is hot: a plain shuffle join is balanced and cheaper.
+        return _plain_join(left, right, on, condition)
     lb = _blocks(F.col("_gl"))
     rb = _blocks(F.col("_gr"))
     l = (
