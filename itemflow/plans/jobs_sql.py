@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``jobs.py``.
+"""DuckDB statements for the jobs in ``jobs.py``.
 
 A job's written-and-read-back output equals the rows it computed, so each
 statement states those rows.

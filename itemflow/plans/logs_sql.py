@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the read-log queries in ``logs.py``.
+"""DuckDB statements for the read-log queries in ``logs.py``.
 
 Days are computed from epoch seconds by integer arithmetic and timestamps are
 converted to UTC explicitly, so the statements do not depend on the session

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the recommendation queries.
+"""DuckDB statements for the recommendation queries.
 
 Each constant states what the matching function in ``recommender.py`` returns,
 written directly over the input tables so that the two can be compared on the
