@@ -50,14 +50,16 @@ def read_log_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every read-log row with the first rule it breaks (null when clean).
 
-    Clean rows and quarantined rows are written as two tables; the union of the
-    two, read back, is returned.
+    One pass over the log writes the clean table and the quarantine table as
+    the two partitions ``table=clean`` and ``table=quarantine`` of one folder;
+    both, read back, are returned.
     """
-    checked = rl.validate(_log(spark, data_dir))
-    base = new_path(spark, "log-validation")
-    checked.where(F.col("reason").isNull()).write.parquet(base + "/clean")
-    checked.where(F.col("reason").isNotNull()).write.parquet(base + "/quarantine")
-    return spark.read.parquet(base + "/clean").unionByName(spark.read.parquet(base + "/quarantine"))
+    checked = rl.validate(_log(spark, data_dir)).withColumn(
+        "table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    )
+    path = new_path(spark, "log-validation")
+    checked.write.partitionBy("table").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).drop("table")
 
 
 def lookback_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
