@@ -282,8 +282,8 @@ def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_recommendations(log: DataFrame, top_n: int = 20, neighbors: int | None = 5000) -> DataFrame:
-    """Raw log -> preferences -> cosine -> top N; similarities and results written."""
-    prefs = rl.log_preferences(log)
+    """Raw log -> preferences -> cosine -> top N; preferences, similarities and results written."""
+    prefs = materialize(rl.log_preferences(log), "log-preferences")
     sims = materialize(sim.cosine_similarity(prefs), "log-similarities")
     return materialize(rec.recommend(prefs, sims, top_n, neighbors=neighbors), "log-recommendations")
 
@@ -326,7 +326,7 @@ def recommendation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table from reads before 2024-04-16, refreshed by a run over all reads."""
     log = table(spark, data_dir, "read_log")
     related = parse_similarities(table(spark, data_dir, "related_lines"))
-    old = rec.recommend(rl.log_preferences(log.where(F.col("epoch_s") < epoch_of(UPSERT_CUTOFF))), related, 20)
-    stored = materialize(old, "recommendation-table")
-    fresh = rec.recommend(rl.log_preferences(log), related, 20)
+    early = materialize(rl.log_preferences(log.where(F.col("epoch_s") < epoch_of(UPSERT_CUTOFF))), "log-preferences")
+    stored = materialize(rec.recommend(early, related, 20), "recommendation-table")
+    fresh = rec.recommend(materialize(rl.log_preferences(log), "log-preferences"), related, 20)
     return materialize(upsert_by_user(stored, fresh), "recommendation-table")

@@ -234,8 +234,12 @@ def purchase_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which 10 parts each customer should buy next (cosine, 20 neighbours per part)."""
-    p = purchase_preferences(spark, data_dir)
+    """Which 10 parts each customer should buy next (cosine, 20 neighbours per part).
+
+    The preferences feed the similarity, the scoring and the seen-item marks,
+    so they are written once and read back rather than recomputed per branch.
+    """
+    p = materialize(purchase_preferences(spark, data_dir), "purchase-preferences")
     return rec.recommend(p, sim.cosine_similarity(p), top_n=10, neighbors=20)
 
 
@@ -254,7 +258,7 @@ def click_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 property values per event user by cosine over event counts, every neighbour counted."""
-    p = click_preferences(spark, data_dir)
+    p = materialize(click_preferences(spark, data_dir), "click-preferences")
     return rec.recommend(p, sim.cosine_similarity(p), top_n=10)
 
 
