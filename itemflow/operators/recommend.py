@@ -166,6 +166,17 @@ def preview_scores(scores: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+# From this K on, pruning first checks whether any item has more edges than K;
+# when none has, the per-item ranking (a sort of every edge) is skipped.
+LARGE_K = 1000
+
+
+def max_degree(edges: DataFrame) -> int:
+    """The largest number of edges of any item (0 for no edges); one small aggregate."""
+    row = edges.groupBy("item_id").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()
+    return int(row[0] or 0)
+
+
 def _scores_by_user(x: DataFrame) -> DataFrame:
     contribution = F.when(
         is_finite(F.col("pref")) & (F.col("seen") == 0), F.col("pref") * F.col("similarity")
@@ -247,8 +258,9 @@ def recommend(
     ``broadcast_edge_rows=None``, both sides are shuffled by item through a
     :func:`grid_join` and the scores are shuffled by (user, item).
     """
-    edges = symmetrize(sims)
-    edges = top_k_neighbors(edges, neighbors).drop("rank") if neighbors is not None else finite_edges(edges)
+    edges = finite_edges(symmetrize(sims))
+    if neighbors is not None and not (neighbors >= LARGE_K and max_degree(edges) <= neighbors):
+        edges = top_k_neighbors(edges, neighbors).drop("rank")
     if broadcast_edge_rows:
         # The edge table is written once; its row count (from file metadata)
         # decides whether it is small enough to broadcast.

@@ -102,3 +102,10 @@ def test_nan_preferences_mark_seen_but_do_not_score(spark):
         got = recs(rec.recommend(p, s, 20, broadcast_edge_rows=edge_rows))
         assert ("u4", "C") not in got and ("u1", "D") not in got
         assert got[("u1", "C")] == (3.36, 1) and got[("u4", "B")] == (1.44, 1)
+
+
+def test_large_k_without_pruning_equals_unpruned(prefs, monkeypatch):
+    s = sim.cosine_similarity(prefs)
+    monkeypatch.setattr(rec, "LARGE_K", 2)
+    assert recs(rec.recommend(prefs, s, 20, neighbors=3)) == recs(rec.recommend(prefs, s, 20))
+    assert recs(rec.recommend(prefs, s, 20, neighbors=2)) != recs(rec.recommend(prefs, s, 20))
