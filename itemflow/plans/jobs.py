@@ -65,8 +65,8 @@ def similarity_job(
     inputs = list(inputs)
     check_output_path(output, inputs)
     sims = sim.cosine_similarity(parse_preferences(pref_lines))
-    write_similarity_text(sims, output, inputs)
-    return parse_similarities(read_text_lines(pref_lines.sparkSession, output))
+    version = write_similarity_text(sims, output, inputs)
+    return parse_similarities(read_text_lines(pref_lines.sparkSession, version))
 
 
 def recommendation_job(
@@ -269,9 +269,8 @@ def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_similarities(table(spark, data_dir, "related_lines")),
         20,
     )
-    path = new_path(spark, "recommendations-text")
-    write_recommendation_text(recs, path)
-    return read_recommendation_text(spark, path)
+    version = write_recommendation_text(recs, new_path(spark, "recommendations-text"))
+    return read_recommendation_text(spark, version)
 
 
 def delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

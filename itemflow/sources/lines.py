@@ -18,10 +18,33 @@ PREF_DELIMITER = "\u0001"
 SIM_DELIMITER = "\t"
 
 
+VERSION_PREFIX = "v="
+
+
+def result_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the result versions (``v=...`` sub-folders) under ``path``, oldest first."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith(VERSION_PREFIX))
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The newest result version under ``path``, or ``path`` itself when it has none."""
+    versions = result_versions(spark, path)
+    return f"{path.rstrip('/')}/{versions[-1]}" if versions else path
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lines of a text file or folder as a ``line`` column (compressed files included)."""
+    """Lines of a text file or folder as a ``line`` column (compressed files included).
+
+    A result folder written by the text sinks is read at its newest version.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).withColumnRenamed("value", "line")
+    return spark.read.text([current_path(spark, p) for p in paths]).withColumnRenamed("value", "line")
 
 
 def split_lines(lines: DataFrame, delimiter: str, line_col: str = "line") -> DataFrame:

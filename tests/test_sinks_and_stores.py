@@ -96,3 +96,17 @@ def test_upsert_by_user(spark):
     new = spark.createDataFrame([("a", "z", 3.0, 1)], "user_id string, item_id string, score double, rank int")
     got = sorted(map(tuple, jobs.upsert_by_user(old, new).collect()))
     assert got == [("a", "z", 3.0, 1), ("b", "y", 2.0, 1)]
+
+
+def test_second_write_is_a_new_version_and_nothing_is_deleted(spark, scratch):
+    from itemflow.sources.lines import result_versions
+
+    out = os.path.join(scratch, "versions")
+    first = spark.createDataFrame([("a", "b", 0.5)], "item_a string, item_b string, similarity double")
+    second = spark.createDataFrame([("c", "d", 0.25)], "item_a string, item_b string, similarity double")
+    v1 = write_similarities(first, out)
+    v2 = write_similarities(second, out)
+    assert [tuple(r) for r in v1.collect()] == [("a", "b", 0.5)]
+    assert [tuple(r) for r in v2.collect()] == [("c", "d", 0.25)]
+    assert [tuple(r) for r in read_similarities(spark, out).collect()] == [("c", "d", 0.25)]
+    assert len(result_versions(spark, out)) == 2
