@@ -19,6 +19,7 @@ def lines_df(spark, lines):
 
 
 def test_preference_lines_keep_and_drop(spark):
+    # Made-up lines, deliberately malformed in the ways real preference files are.
     kept = [
         (f"u1{A}A{A}3", ("u1", "A", 3.0)),
         (f"u1{A}B{A} 4.0 ", ("u1", "B", 4.0)),
@@ -46,6 +47,7 @@ def test_preference_lines_keep_and_drop(spark):
 
 
 def test_similarity_lines(spark):
+    # Made-up similarity lines, some deliberately malformed.
     lines = ["a\tb\t0.5", "a\tb\t0,5", "a\tb\t1.0E-4", "a\t\t0.2", "a\tb", "", "\t\t", "a\tb\t 0.3 \tx"]
     got = parse_similarities(lines_df(spark, lines)).collect()
     assert sorted((r.item_a, r.item_b, r.similarity) for r in got) == sorted(

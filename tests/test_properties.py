@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from itemflow.operators import recommend as rec
 from itemflow.operators import similarity as sim
 
+# Made-up ids, including the empty string, the text \N and case variants.
 USERS = [f"u{i}" for i in range(6)] + ["", "\\N", "U0"]
 ITEMS = [f"i{i}" for i in range(7)] + [" i1", "I1"]
 VALUES = st.one_of(st.integers(-3, 5).map(float), st.just(float("nan")), st.just(float("inf")))

@@ -25,6 +25,7 @@ def test_double_notation_and_round_trip(spark, scratch):
 
 
 def test_rows_that_would_shift_columns_are_refused(spark, scratch):
+    # Made-up ids, deliberately holding tabs and line breaks.
     rows = [("u1", "i1", 1.0, 1), ("u\t2", "i1", 1.0, 1), ("u3", "i\n1", 1.0, 1), (None, "i1", 1.0, 1),
             ("u4", "i\r", 1.0, 1)]
     df = spark.createDataFrame(rows, "user_id string, item_id string, score double, rank int")

@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from itemflow.operators import activity as act
 from itemflow.operators import similarity as sim
 from itemflow.plans import logs, recommender
 from itemflow.workspace import table

@@ -56,6 +56,7 @@ def test_sanitize_and_extract(spark):
 
 
 def test_compact_and_text_times(spark):
+    # Made-up time texts, several deliberately invalid.
     compact = ["20180502134759", "20180502134759123", "2018", "20181302134759", "2018050213475 ", "+0180502134759",
                "20180230000000", None]
     got = [r[0] for r in one_col(spark, compact).select(
