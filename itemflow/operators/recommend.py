@@ -15,6 +15,15 @@ The stages, each a DataFrame -> DataFrame step:
    which Spark runs as a partial top-N before the shuffle and a final one
    after it (WindowGroupLimit), so a very active user never sends all its
    candidates to one task.
+
+:func:`recommend` runs steps 3-5 in one of two physical shapes. When the
+pruned edge table is at most ``BROADCAST_EDGE_ROWS`` rows (counted after it
+is written), it is broadcast and the preferences are partitioned by user, so
+the (user, candidate) rows, the largest intermediate, are summed and filtered
+where they are produced (:func:`unseen_scores_broadcast`). Otherwise both
+sides are shuffled by item through :func:`grid_join` and the sums by
+(user, candidate). With a large K, the ranking of step 2 is skipped when no
+item has more than K edges.
 """
 
 from __future__ import annotations
