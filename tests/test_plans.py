@@ -29,3 +29,12 @@ def test_scan_prunes_columns(spark, small_dir):
     df = logs.daily_activity(spark, small_dir)
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:string,article_id:string,epoch_s:bigint>" in p
+
+
+def test_scoring_sums_where_contributions_are_made(spark, small_dir):
+    p = plan(recommender.recommend_unpruned(spark, small_dir))
+    assert "BroadcastHashJoin" in p and "REPARTITION_BY_NUM" in p
+    lines = p.splitlines()
+    final = next(i for i, l in enumerate(lines) if "HashAggregate" in l and "neighbor_id" in l and "partial_" not in l)
+    partial = next(i for i, l in enumerate(lines) if "HashAggregate" in l and "partial_sum" in l)
+    assert final < partial and not any("Exchange" in l for l in lines[final:partial])
