@@ -79,3 +79,21 @@ def test_times_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.d == "20180502" and r.b == "2018-05-02 23:40:00" and r.c == "2018-05-02 23:47:59"
+
+
+def test_log_reports_ignore_session_zone(spark, small_dir):
+    from itemflow.plans import logs as L
+
+    def text_rows(df):
+        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() != "timestamp"]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    queries = [L.daily_activity, L.ten_minute_activity, L.format_event_times, L.user_activity_span, L.lookback_preferences]
+    utc = [text_rows(q(spark, small_dir)) for q in queries]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = [text_rows(q(spark, small_dir)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other
