@@ -268,12 +268,21 @@ def recommend(
     :func:`grid_join` and the scores are shuffled by (user, item).
     """
     edges = finite_edges(symmetrize(sims))
-    if neighbors is not None and not (neighbors >= LARGE_K and max_degree(edges) <= neighbors):
-        edges = top_k_neighbors(edges, neighbors).drop("rank")
+    written = False
+    if neighbors is not None:
+        if neighbors >= LARGE_K:
+            # Written once, so the degree check and the scoring read the same edges
+            # instead of recomputing the similarities behind them.
+            edges, written = materialize(edges, "mirrored-edges"), True
+            if max_degree(edges) > neighbors:
+                edges, written = top_k_neighbors(edges, neighbors).drop("rank"), False
+        else:
+            edges = top_k_neighbors(edges, neighbors).drop("rank")
     if broadcast_edge_rows:
         # The edge table is written once; its row count (from file metadata)
         # decides whether it is small enough to broadcast.
-        edges = materialize(edges, "scoring-edges")
+        if not written:
+            edges = materialize(edges, "scoring-edges")
         if edges.count() <= broadcast_edge_rows:
             unseen = unseen_scores_broadcast(prefs, edges, block_rows)
             return top_n_per_user(min_score_filter(unseen, min_score), top_n)
