@@ -1,0 +1,37 @@
+"""Connected components of a large graph, by alternating star rounds.
+
+Each round points a node's neighbours to the smallest one known (large star:
+the larger neighbours; small star: the smaller ones), which needs a minimum per
+node and a join, never a node's list of neighbours (Kiveris et al., 2014).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from itemflow.workspace import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b); root is the smallest node of its component."""
+    stars = materialize(_down(edges.select("a", "b")), "component-edges")
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = _down(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(low, "a").select("b", "m").unionByName(low.select(F.col("a").alias("b"), "m"))
+        stars = materialize(_down(small.select(F.col("b").alias("a"), F.col("m").alias("b"))), "component-edges")
+        now = stars.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).first()
+        if now == before:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+            )
+        before = now
+
+
+def _down(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger to the smaller node."""
+    return edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
