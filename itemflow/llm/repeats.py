@@ -175,16 +175,20 @@ def repeated_spans(rows: DataFrame, w: Windows, once_in: Column | None = None) -
     value hold is listed for one of them only.
     """
     found = materialize(rows.mapInArrow(_find_runs(w), "row long, start long, count int, at int, gram long, whole long"), "repeat-runs")
-    same = found.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "count", "at")).alias("one"))
-    shared = found.groupBy("gram").agg(F.min("whole").alias("lo"), F.max("whole").alias("hi"), F.count("*").alias("all")).filter("all > 1")
-    known = materialize(same.join(shared, "gram"), "repeat-kinds")
-    settled = found.join(known.filter("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select(
-        "row", "start", (F.col("start") + F.col("count") - 1 + w.length).alias("end"), "gram", "whole"
-    )
-    if once_in is not None:
-        settled = settled.groupBy("gram", "whole", once_in.alias("_")).agg(F.min(F.struct("row", "start", "end")).alias("one")).select("one.*")
+    # Most anchors occur once; only the others go on.
+    shared = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    met = materialize(found.join(shared, "gram", "left_semi"), "repeat-meetings")
+    kinds = met.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "count", "at")).alias("one"))
+    several = met.groupBy("gram").agg(F.min("whole").alias("lo"), F.max("whole").alias("hi")).filter("lo < hi").select("gram")
+    kinds = materialize(kinds, "repeat-kinds")
+    span = F.struct("row", "start", (F.col("start") + F.col("count") - 1 + w.length).alias("end")).alias("one")
+    if once_in is None:
+        listed = met.select("gram", "whole", span)
+    else:
+        listed = met.groupBy("gram", "whole", once_in.alias("_")).agg(F.min(span).alias("one"))
+    settled = listed.join(kinds.filter("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select("one.*")
     # Of runs that are not the only kind at their anchor, one of each kind is looked at window by window.
-    open_ = known.filter("lo < hi").select("one.*", (F.col("n") > 1).alias("twice"))
+    open_ = kinds.join(several, "gram", "left_semi").select("one.*", (F.col("n") > 1).alias("twice"))
     lists = open_.groupBy("row").agg(F.collect_list(F.struct("start", "count", "at", "twice")).alias("runs"))
     slices = materialize(
         rows.join(lists, "row").select("row", "text", "runs").mapInArrow(
@@ -202,7 +206,7 @@ def repeated_spans(rows: DataFrame, w: Windows, once_in: Column | None = None) -
     edges = windows.filter("seen = 1").join(repeated, ["core", "rest"], "left_semi")
     # All windows of a slice overlap, so the first and the last one cover what they cover.
     covered = edges.groupBy("row", "core", F.floor(F.col("start") / w.slice_).alias("_")).agg(F.min("start").alias("start"), (F.max("start") + w.length).alias("end"))
-    spans = settled.select("row", "start", "end").unionByName(covered.select("row", "start", "end"))
+    spans = settled.unionByName(covered.select("row", "start", "end"))
     return spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
