@@ -117,19 +117,36 @@ def _walk(percent: int):
     return work
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int, group: int = 500) -> DataFrame:
+def _promising(pairs: DataFrame, sizes: DataFrame, percent: int, part: float) -> DataFrame:
+    """Pairs (pivot, doc_id, common) with at least ``part`` of the first n-grams in common that similar sets have.
+
+    The k-th common n-gram of two sets is at most k places after those that only
+    one of them has, so that many of the common ones lie among the first of both.
+    """
+    n, m = F.col("n"), F.col("m")
+    need = F.ceil(percent * (n + m) / (100 + percent))
+    first = lambda size: size - F.ceil(percent * size / 100) + 1
+    least = F.least(first(n) - (n - need), first(m) - (m - need))
+    sized = pairs.join(sizes, "doc_id").join(sizes.select(F.col("doc_id").alias("pivot"), F.col("n").alias("m")), "pivot")
+    return sized.filter((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.col("common") >= part * least)).select("pivot", "doc_id")
+
+
+def _compare(pairs: DataFrame, rows: DataFrame, size: int, late: np.ndarray, percent: int, group: int = 500) -> DataFrame:
     """The pairs (pivot, doc_id) that are similar enough. A pivot with many partners is dealt to several tasks."""
-    # What is most often asked for stands with other sets of its branch: parts follow the id's hash.
+    pairs = materialize(pairs, "ngram-pairs")
     counts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / group).alias("parts"))
     dealt = pairs.join(counts, "pivot").select("pivot", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-    pivots = counts.select("pivot", F.col("pivot").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = dealt.unionByName(pivots).join(sets, "doc_id").withColumn("other", F.col("doc_id") != F.col("pivot"))
-    return rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other", "grams").select("pivot", "doc_id", "grams").mapInArrow(
+    pivots = counts.select("pivot", F.col("pivot").alias("doc_id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    wanted = dealt.unionByName(pivots)
+    texts = rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = texts.mapInArrow(_whole_sets(size, late), "doc_id long, grams binary")
+    asked = wanted.join(sets, "doc_id").withColumn("other", F.col("doc_id") != F.col("pivot"))
+    return asked.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other", "grams").select("pivot", "doc_id", "grams").mapInArrow(
         _walk(percent), "a long, b long"
     )
 
 
-def frequent_ngrams(rows: DataFrame, size: int, sample: int = 4000, least: int = 16, most: int = 200_000) -> np.ndarray:
+def frequent_ngrams(rows: DataFrame, size: int, sample: int = 4000, least: int = 4, most: int = 200_000) -> np.ndarray:
     """Codes of n-grams that many texts hold, from a sample of ``sample`` texts.
 
     They only decide which n-grams come last in the global order, so a missed one
@@ -163,33 +180,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     # Of each class of equal sets one takes part; its first n-grams lead to possible partners.
     leaders = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    heads = leaders.select("doc_id", "n", F.posexplode("head").alias("at", "gram"))
+    heads = leaders.select("doc_id", F.explode("head").alias("gram"))
     shared = heads.groupBy("gram").agg(F.count("*").alias("sets"), F.min("doc_id").alias("pivot")).filter("sets > 1").drop("sets")
     met = materialize(heads.join(shared, "gram"), "ngram-meetings")
-    sets = materialize(
-        rows.join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_whole_sets(size, late), "doc_id long, grams binary"),
-        "ngram-sets",
-    )
-    close = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    sizes = leaders.select(F.col("doc_id").alias("pivot"), F.col("n").alias("m"))
-    first = met.filter("doc_id <> pivot").select("doc_id", "pivot", "n").distinct().join(sizes, "pivot").filter(close(F.col("n"), F.col("m")))
-    links = materialize(_compare(first.select("pivot", "doc_id"), sets, percent), "ngram-links")
+    sizes = materialize(leaders.select("doc_id", "n"), "ngram-sizes")
+
+    # First each set with the smallest one at its n-grams, where enough n-grams name the same one.
+    first = _promising(met.filter("doc_id <> pivot").groupBy("pivot", "doc_id").agg(F.count("*").alias("common")), sizes, percent, 0.5)
+    links = materialize(_compare(first, rows, size, late, percent), "ngram-links")
     roots = materialize(connected_components(links), "ngram-roots")
 
-    # N-grams whose sets are still in several groups: compare those across groups.
-    grouped = met.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    # Then, across groups, all sets that have as many first n-grams in common as similar sets must have.
+    grouped = met.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("gram", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     mixed = grouped.groupBy("gram").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("gram")
-    left = materialize(grouped.join(mixed, "gram", "left_semi").select("gram", "doc_id", "n", "at", "root"), "ngram-open")
-    x, y = (left.select("gram", *[F.col(c).alias(c + k) for c in ("doc_id", "n", "at", "root")]) for k in "xy")
-    reach = F.least(F.col("nx") - F.col("atx"), F.col("ny") - F.col("aty"))
-    need = F.ceil(percent * (F.col("nx") + F.col("ny")) / (100 + percent))
-    crossing = x.join(y, "gram").filter((F.col("doc_idx") < F.col("doc_idy")) & (F.col("rootx") != F.col("rooty")) & close(F.col("nx"), F.col("ny")))
-    # What comes before the n-gram in both sets can add no more than the shorter way there.
-    crossing = crossing.filter(reach + F.least("atx", "aty") >= need)
-    more = crossing.select(F.col("doc_idx").alias("pivot"), F.col("doc_idy").alias("doc_id")).distinct().join(
-        first.select("pivot", "doc_id"), ["pivot", "doc_id"], "left_anti"
-    )
-    again = materialize(_compare(more, sets, percent), "ngram-links")
+    left = materialize(grouped.join(mixed, "gram", "left_semi").join(sizes, "doc_id"), "ngram-open")
+    x, y = (left.select("gram", *[F.col(c).alias(c + k) for c in ("doc_id", "n", "root")]) for k in "xy")
+    near = 100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")
+    crossing = x.join(y, "gram").filter((F.col("doc_idx") < F.col("doc_idy")) & (F.col("rootx") != F.col("rooty")) & near)
+    pairs = crossing.groupBy(F.col("doc_idx").alias("pivot"), F.col("doc_idy").alias("doc_id")).agg(F.count("*").alias("common"))
+    again = materialize(_compare(_promising(pairs, sizes, percent, 1.0), rows, size, late, percent), "ngram-links")
     joined = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(again))
 
     found = classes.join(joined.withColumnRenamed("node", "first"), "first", "left").select("n", "digest", F.coalesce("root", "first").alias("component"))
