@@ -7,6 +7,8 @@ non-UTC session still keys days and buckets in UTC.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,3 +81,9 @@ def parse_compact_time(text: Column) -> Column:
 def parse_text_time(text: Column) -> Column:
     """First 19 characters of ``text`` read strictly as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     return parse_utc_strict(text, TEXT_FORMAT, 19, TEXT_SHAPE)
+
+
+def day_start(day: str, add_days: int = 0) -> int:
+    """Epoch second at which a UTC day (yyyyMMdd), moved by some days, begins."""
+    at = datetime.strptime(day, "%Y%m%d").replace(tzinfo=timezone.utc) + timedelta(days=add_days)
+    return int(at.timestamp())

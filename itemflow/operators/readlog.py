@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.text import ARTICLE_ID, DEVICE_ID
-from itemflow.functions.times import utc_day, utc_day_key
+from itemflow.functions.times import day_start
 
 USABLE_DEVICE = r"\A[A-Za-z0-9_|-]+\z"
 
@@ -62,19 +62,10 @@ def log_preferences(log: DataFrame) -> DataFrame:
     return count_preferences(usable_reads(log))
 
 
-def with_epoch_day(df: DataFrame) -> DataFrame:
-    """Adds ``event_date`` (DATE) and ``day`` (yyyyMMdd) of epoch_s in UTC."""
-    return df.withColumn("event_date", utc_day(F.col("epoch_s"))).withColumn(
-        "day", utc_day_key(F.col("epoch_s"))
-    )
-
-
 def lookback_preferences(log: DataFrame, as_of_day: str, days: int) -> DataFrame:
     """Preferences from the ``days`` UTC days before ``as_of_day`` (yyyyMMdd)."""
-    as_of = F.to_date(F.lit(as_of_day), "yyyyMMdd")
-    d = utc_day(F.col("epoch_s"))
-    window = (d >= F.date_sub(as_of, days)) & (d <= F.date_sub(as_of, 1))
-    return count_preferences(usable_reads(log.where(window)))
+    start, end = day_start(as_of_day, -days), day_start(as_of_day)
+    return count_preferences(usable_reads(log.where((F.col("epoch_s") >= start) & (F.col("epoch_s") < end))))
 
 
 def validation_reason() -> Column:

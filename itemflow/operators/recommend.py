@@ -22,8 +22,7 @@ is written), it is broadcast and the preferences are partitioned by user, so
 the (user, candidate) rows, the largest intermediate, are summed and filtered
 where they are produced (:func:`unseen_scores_broadcast`). Otherwise both
 sides are shuffled by item through :func:`grid_join` and the sums by
-(user, candidate). With a large K, the ranking of step 2 is skipped when no
-item has more than K edges.
+(user, candidate).
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from itemflow.functions.text import is_finite
 from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join
 from itemflow.workspace import materialize
 
-# Scores and similarities are rounded to this many decimals for ranking only,
+# Scores are rounded to this many decimals for ranking only,
 # so that sums equal in exact arithmetic but different in the last bits (sum
 # order varies between runs) tie, and the id decides.
 RANK_DECIMALS = 9
@@ -149,7 +148,8 @@ def min_score_filter(scores: DataFrame, min_score: float | None) -> DataFrame:
 
 
 def rank_key(c: str) -> F.Column:
-    return F.round(F.col(c), RANK_DECIMALS)
+    # Far cheaper than F.round, which goes through a decimal for every row.
+    return F.rint(F.col(c) * F.lit(10.0**RANK_DECIMALS))
 
 
 def top_n_per_user(scores: DataFrame, n: int) -> DataFrame:
@@ -175,17 +175,6 @@ def preview_scores(scores: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-# From this K on, pruning first checks whether any item has more edges than K;
-# when none has, the per-item ranking (a sort of every edge) is skipped.
-LARGE_K = 1000
-
-
-def max_degree(edges: DataFrame) -> int:
-    """The largest number of edges of any item (0 for no edges); one small aggregate."""
-    row = edges.groupBy("item_id").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()
-    return int(row[0] or 0)
-
-
 def _scores_by_user(x: DataFrame) -> DataFrame:
     contribution = F.when(
         is_finite(F.col("pref")) & (F.col("seen") == 0), F.col("pref") * F.col("similarity")
@@ -268,21 +257,12 @@ def recommend(
     :func:`grid_join` and the scores are shuffled by (user, item).
     """
     edges = finite_edges(symmetrize(sims))
-    written = False
     if neighbors is not None:
-        if neighbors >= LARGE_K:
-            # Written once, so the degree check and the scoring read the same edges
-            # instead of recomputing the similarities behind them.
-            edges, written = materialize(edges, "mirrored-edges"), True
-            if max_degree(edges) > neighbors:
-                edges, written = top_k_neighbors(edges, neighbors).drop("rank"), False
-        else:
-            edges = top_k_neighbors(edges, neighbors).drop("rank")
+        edges = top_k_neighbors(edges, neighbors).drop("rank")
     if broadcast_edge_rows:
         # The edge table is written once; its row count (from file metadata)
         # decides whether it is small enough to broadcast.
-        if not written:
-            edges = materialize(edges, "scoring-edges")
+        edges = materialize(edges, "scoring-edges")
         if edges.count() <= broadcast_edge_rows:
             unseen = unseen_scores_broadcast(prefs, edges, block_rows)
             return top_n_per_user(min_score_filter(unseen, min_score), top_n)

@@ -16,14 +16,15 @@ write under the session's shared folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.functions.times import day_key, utc_day, utc_day_key
+from itemflow.functions.times import day_key, day_start, utc_day, utc_day_key
 from itemflow.operators import readlog as rl
 from itemflow.operators import recommend as rec
 from itemflow.operators import similarity as sim
@@ -109,12 +110,37 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-COUNT_SCHEMA = "user_id STRING, item_id STRING, reads BIGINT, day STRING"
+COUNT_SCHEMA = "user_id STRING, item_id STRING, reads BIGINT, day STRING, run STRING"
+
+
+def new_run() -> str:
+    """A name for one write to a store; names sort in time order."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def add_days(rows: DataFrame, store: str, days: Sequence[str]) -> None:
+    """Add the rows of ``days`` to a day store as those days' newest run.
+
+    Nothing is removed: readers take each day's newest run. Every day gets a
+    row without other values too, so that a day that has become empty replaces
+    its earlier rows, and a quiet day counts as written.
+    """
+    marks = rows.sparkSession.createDataFrame([(d,) for d in days], "day string")
+    marked = rows.unionByName(marks, allowMissingColumns=True).withColumn("run", F.lit(new_run()))
+    marked.write.mode("append").partitionBy("day", "run").parquet(store)
+
+
+def newest_days(spark: SparkSession, store: str, schema: str, key: str) -> DataFrame:
+    """The rows of each day's newest run; ``key`` is null only in the rows that mark a day."""
+    stored = spark.read.schema(schema).parquet(store)
+    newest = stored.groupBy("day").agg(F.max("run").alias("run"))
+    return stored.where(F.col(key).isNotNull()).join(newest, ["day", "run"], "left_semi").drop("run")
 
 
 def daily_read_counts(log: DataFrame, days: Sequence[str]) -> DataFrame:
     """Usable distinct reads per (day, device, article) for the given UTC days."""
-    reads = rl.usable_reads(log).withColumn("day", utc_day_key(F.col("epoch_s")))
+    span = (F.col("epoch_s") >= day_start(min(days))) & (F.col("epoch_s") < day_start(max(days), 1))
+    reads = rl.usable_reads(log.where(span)).withColumn("day", utc_day_key(F.col("epoch_s")))
     return (
         reads.where(F.col("day").isin(list(days)))
         .groupBy("user_id", F.col("article_id").alias("item_id"), "day")
@@ -123,21 +149,13 @@ def daily_read_counts(log: DataFrame, days: Sequence[str]) -> DataFrame:
 
 
 def merge_days(log: DataFrame, store: str, days: Sequence[str]) -> None:
-    """Merge the counts of ``days`` into the store, replacing those days' earlier counts.
+    """Merge the counts of ``days`` into the store, one day after the other.
 
-    The store is partitioned by day and written with dynamic partition
-    overwrite: a day is replaced as a whole when its job commits, and days
-    not named are left untouched. Rerunning a day therefore never double counts.
+    Each day is complete once its write has ended, and replaces what the store
+    held for it. Rerunning a day therefore never double counts.
     """
-    if not days:
-        return
-    (
-        daily_read_counts(log, days)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(store)
-    )
+    for day in sorted(days):
+        add_days(daily_read_counts(log, [day]), store, [day])
 
 
 def merged_days(spark: SparkSession, store: str) -> set[str]:
@@ -151,8 +169,7 @@ def merged_days(spark: SparkSession, store: str) -> set[str]:
 def stored_preferences(spark: SparkSession, store: str) -> DataFrame:
     """The store as preferences: total reads per (device, article) and the latest day."""
     return (
-        spark.read.schema(COUNT_SCHEMA)
-        .parquet(store)
+        newest_days(spark, store, COUNT_SCHEMA, "user_id")
         .groupBy("user_id", "item_id")
         .agg(F.sum("reads").cast("double").alias("pref"), F.max("day").alias("last_day"))
     )
@@ -161,22 +178,27 @@ def stored_preferences(spark: SparkSession, store: str) -> DataFrame:
 def preference_upsert_run(log: DataFrame, store: str, first_day: str, last_day: str) -> DataFrame:
     """Merge every day from ``first_day`` to ``last_day`` not yet in the store.
 
-    A restart resumes at the first unmerged day: that day and every later one
-    are (re)merged in one job, in which each day replaces its own partition.
+    A restart resumes at the first unmerged day.
     """
     spark = log.sparkSession
-    days = _days(first_day, last_day)
     done = merged_days(spark, store)
-    pending = [d for d in days if d not in done]
-    if pending:
-        merge_days(log, store, days[days.index(pending[0]):])
+    merge_days(log, store, [d for d in _days(first_day, last_day) if d not in done])
     return stored_preferences(spark, store)
 
 
-def upsert_by_user(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Users with fresh rows get exactly those; every other user keeps the stored rows."""
-    keep = stored.join(fresh.select("user_id").distinct(), "user_id", "left_anti")
-    return keep.unionByName(fresh)
+RECOMMENDATION_SCHEMA = "user_id STRING, item_id STRING, score DOUBLE, rank INT, run STRING"
+
+
+def refresh_recommendations(fresh: DataFrame, store: str) -> None:
+    """Update a stored recommendation table: users in ``fresh`` get exactly those rows, all others keep theirs."""
+    fresh.withColumn("run", F.lit(new_run())).write.mode("append").partitionBy("run").parquet(store)
+
+
+def stored_recommendations(spark: SparkSession, store: str) -> DataFrame:
+    """The stored table: each user's rows from the newest run that has any."""
+    rows = spark.read.schema(RECOMMENDATION_SCHEMA).parquet(store)
+    newest = rows.groupBy("user_id").agg(F.max("run").alias("run"))
+    return rows.join(newest, ["user_id", "run"], "left_semi").drop("run")
 
 
 def similarity_snapshots(
@@ -191,7 +213,8 @@ def similarity_snapshots(
     first = F.to_date(F.lit(first_day), "yyyyMMdd")
     last = F.to_date(F.lit(last_day), "yyyyMMdd")
     d = utc_day(F.col("epoch_s"))
-    reads = rl.usable_reads(log.where(F.col("epoch_s").isNotNull())).select(
+    span = (F.col("epoch_s") >= day_start(first_day, -lookback)) & (F.col("epoch_s") < day_start(last_day))
+    reads = rl.usable_reads(log.where(span)).select(
         "user_id", "article_id", F.explode(F.sequence(F.date_add(d, 1), F.date_add(d, lookback))).alias("as_of")
     )
     reads = reads.where((F.col("as_of") >= first) & (F.col("as_of") <= last))
@@ -200,17 +223,17 @@ def similarity_snapshots(
     return sims.select(day_key(F.col("as_of")).alias("day"), "item_a", "item_b", "similarity")
 
 
-SNAPSHOT_SCHEMA = "item_a STRING, item_b STRING, similarity DOUBLE, day STRING"
+SNAPSHOT_SCHEMA = "item_a STRING, item_b STRING, similarity DOUBLE, day STRING, run STRING"
 
 
-def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Write snapshots partitioned by day; a rerun replaces only the days it holds."""
-    (
-        snapshots.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def write_snapshots(snapshots: DataFrame, path: str, first_day: str, last_day: str) -> None:
+    """Write the snapshots of some days; a rerun replaces those days only, also where a day is now empty."""
+    add_days(snapshots, path, _days(first_day, last_day))
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The newest snapshot of each day: day, item_a, item_b, similarity."""
+    return newest_days(spark, path, SNAPSHOT_SCHEMA, "item_a").select("day", "item_a", "item_b", "similarity")
 
 
 def hit_rate(recs: DataFrame, test_reads: DataFrame) -> DataFrame:
@@ -307,8 +330,8 @@ def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_similarity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity snapshots for 2024-04-08 .. 2024-04-30, each over the 7 days before."""
     path = new_path(spark, "similarity-snapshots")
-    write_snapshots(similarity_snapshots(table(spark, data_dir, "read_log"), "20240408", "20240430", 7), path)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select("day", "item_a", "item_b", "similarity")
+    write_snapshots(similarity_snapshots(table(spark, data_dir, "read_log"), "20240408", "20240430", 7), path, "20240408", "20240430")
+    return read_snapshots(spark, path)
 
 
 def preference_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +349,7 @@ def recommendation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     log = table(spark, data_dir, "read_log")
     related = parse_similarities(table(spark, data_dir, "related_lines"))
     early = materialize(rl.log_preferences(log.where(F.col("epoch_s") < epoch_of(UPSERT_CUTOFF))), "log-preferences")
-    stored = materialize(rec.recommend(early, related, 20), "recommendation-table")
-    fresh = rec.recommend(materialize(rl.log_preferences(log), "log-preferences"), related, 20)
-    return materialize(upsert_by_user(stored, fresh), "recommendation-table")
+    store = new_path(spark, "recommendation-table")
+    refresh_recommendations(rec.recommend(early, related, 20), store)
+    refresh_recommendations(rec.recommend(materialize(rl.log_preferences(log), "log-preferences"), related, 20), store)
+    return stored_recommendations(spark, store)

@@ -22,14 +22,18 @@ VERSION_PREFIX = "v="
 
 
 def result_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the result versions (``v=...`` sub-folders) under ``path``, oldest first."""
+    """Names of the finished result versions (``v=...`` sub-folders) under ``path``, oldest first.
+
+    A version is finished once Spark has marked its write as successful.
+    """
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    done = lambda n: fs.exists(sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS"))
+    return sorted(n for n in names if n.startswith(VERSION_PREFIX) and done(n))
 
 
 def current_path(spark: SparkSession, path: str) -> str:

@@ -17,7 +17,13 @@ def test_recommend_plan(spark, small_dir):
 
 
 def test_pruned_top_k_uses_group_limit(spark, small_dir):
-    assert "WindowGroupLimit" in plan(recommender.recommend(spark, small_dir))
+    assert "WindowGroupLimit" in plan(recommender.top_k_neighbors(spark, small_dir))
+
+
+def test_day_windows_reach_the_scan(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # else the plan's text is cut short
+    p = plan(logs.lookback_preferences(spark, small_dir))
+    assert "GreaterThanOrEqual(epoch_s,1712534400)" in p and "LessThan(epoch_s,1713139200)" in p
 
 
 def test_similarity_plan(spark, small_dir):

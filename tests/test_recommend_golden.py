@@ -104,8 +104,7 @@ def test_nan_preferences_mark_seen_but_do_not_score(spark):
         assert got[("u1", "C")] == (3.36, 1) and got[("u4", "B")] == (1.44, 1)
 
 
-def test_large_k_without_pruning_equals_unpruned(prefs, monkeypatch):
+def test_large_k_equals_unpruned(prefs):
     s = sim.cosine_similarity(prefs)
-    monkeypatch.setattr(rec, "LARGE_K", 2)
     assert recs(rec.recommend(prefs, s, 20, neighbors=3)) == recs(rec.recommend(prefs, s, 20))
     assert recs(rec.recommend(prefs, s, 20, neighbors=2)) != recs(rec.recommend(prefs, s, 20))
