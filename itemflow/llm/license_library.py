@@ -148,6 +148,7 @@ EQUIVALENT_WORDS = [
     ("realise", "realize"),
     ("recognise", "recognize"),
     ("signalling", "signaling"),
+    ("sublicence", "sublicense"),
     ("utilisation", "utilization"),
     ("whilst", "while"),
     ("wilful", "willful"),
