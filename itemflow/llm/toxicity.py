@@ -156,8 +156,14 @@ class Network:
         }
 
     def window_logits(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-        gates = self.gates(self.inputs(rows))
-        return np.concatenate([self.logits(gates, at[i : i + 1024])[0] for i in range(0, len(at), 1024)])
+        """A logit per window, holding the gates of some windows' words at a time."""
+        out = []
+        for i in range(0, len(at), 1024):
+            some = at[i : i + 1024]
+            first = some[0, 0]
+            gates = self.gates(self.inputs(rows[first : some.max() + 1]))
+            out.append(self.logits(gates, np.where(some >= 0, some - first, -1))[0])
+        return np.concatenate(out)
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Score of each text: its highest window's; 0 for texts without words."""
@@ -189,8 +195,13 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 1, passes: int = 8, ba
     rows, begin = read_words(*encoded)
     at, text = windows(begin)
     table = net.p["table"]
-    seen = np.unique((np.repeat(np.arange(len(texts)), np.diff(begin)).astype(np.int64)[:, None] * ROWS + rows).reshape(-1))
-    toxic, both = (np.bincount(seen[m] % ROWS, minlength=ROWS) for m in (labels[seen // ROWS] == 1, slice(None)))
+    owner = np.repeat(np.arange(len(texts)), np.diff(begin)).astype(np.int64) * ROWS
+    toxic, both = np.zeros(ROWS, np.int64), np.zeros(ROWS, np.int64)
+    for column in rows.T:
+        seen = np.sort(owner + column)
+        seen = seen[np.append(True, seen[1:] != seen[:-1])[: len(seen)]]
+        both += np.bincount(seen % ROWS, minlength=ROWS)
+        toxic += np.bincount(seen[labels[seen // ROWS] == 1] % ROWS, minlength=ROWS)
     used, share = both >= least_texts, labels.mean()
     table[used] = 0.05 * r.standard_normal((int(used.sum()), DIM))
     # The first number starts as how much more often the input is in toxic texts.
@@ -234,7 +245,7 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, most_texts: int = 4000, most_bytes: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> Network:
+def fit_on(docs: DataFrame, labels: DataFrame, most_texts: int = 3000, most_bytes: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> Network:
     """Fit on a sample of the labelled texts that are not held out.
 
     At most about ``most_texts`` texts of up to ``most_bytes`` bytes are gathered,
