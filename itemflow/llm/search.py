@@ -2,9 +2,10 @@
 
 Documents are dealt to shards, and each shard is indexed in one task. Postings
 are grouped into blocks of neighbouring documents with the highest contribution
-in each. A query first reads the blocks that promise most; once it has k results,
-blocks whose maxima add up to less than the k-th score are skipped. Scores use the
-statistics of the whole corpus, so the best of all shards are exactly the best.
+in each. A query first reads its rarest terms; once the others can't lift a new
+document among the best k, only those blocks of the others are read whose maxima
+can still reach the k-th score. Scores use the statistics of the whole corpus, so
+the best of all shards are exactly the best.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itemflow.workspace import materialize
 
 _BREAKS = np.array([not (c >= 128 or chr(c).isalnum()) for c in range(256)])
 _FOLD = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
-BLOCK = 64
+BLOCK = 16
 
 
 def term_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,32 +81,46 @@ class Index:
         self.block, heads = self.doc[self.at] // BLOCK, term[self.at]
         self.at = np.append(self.at, len(term))
         self.terms, self.first = np.unique(heads, return_index=True)
+        self.top = np.maximum.reduceat(self.most, self.first) if len(self.first) else np.zeros(0)
         self.first = np.append(self.first, len(heads))
 
+    def _gains(self, begin: np.ndarray, end: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """What the postings of the ranges [begin, end) add to each document."""
+        postings = _spread(begin, end)
+        return np.bincount(self.doc[postings], self.gain[postings] * np.repeat(weights, end - begin), size)
+
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents with any of the terms; of equal scores the smaller id is better."""
         place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         known = self.terms[place] == terms if len(self.terms) else np.zeros(len(terms), bool)
         place, weights = place[known], weights[known]
-        entries = _spread(self.first[place], self.first[place + 1])
-        weight = np.repeat(weights, self.first[place + 1] - self.first[place])
-        bound = np.bincount(self.block[entries], self.most[entries] * weight, len(self.ids) // BLOCK + 1)
-        scores, read, least = np.zeros(len(self.ids)), np.zeros(len(bound), bool), 0.0
-        order = np.argsort(-bound, kind="stable")
-        step = max(1, -(-2 * k // BLOCK))
-        while len(order) and bound[order[0]] > 0 and bound[order[0]] * (1 + 1e-9) >= least:
-            now, order = order[:step], order[step:]
-            now = now[bound[now] * (1 + 1e-9) >= least]
-            read[:] = False
-            read[now] = True
-            mine = read[self.block[entries]]
-            begin, end = self.at[entries[mine]], self.at[entries[mine] + 1]
-            postings = _spread(begin, end)
-            scores += np.bincount(self.doc[postings], self.gain[postings] * np.repeat(weight[mine], end - begin), len(scores))
-            if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
-            step *= 4
-        hit = np.flatnonzero(scores >= max(least, 1e-300))
+        order = np.argsort(-self.top[place] * weights, kind="stable")
+        place, weights = place[order], weights[order]
+        # What the terms from each one on can add to any document at most.
+        left = np.append(np.cumsum((self.top[place] * weights)[::-1])[::-1], 0)
+        scores, least, done, step = np.zeros(-(-len(self.ids) // BLOCK) * BLOCK), 0.0, 0, 8
+        # Any document may still be among the best: read the rarest terms whole.
+        while done < len(place) and left[done] + 1e-8 >= least:
+            now = place[done : done + step]
+            begin, end = self.at[self.first[now]], self.at[self.first[now + 1]]
+            scores += self._gains(begin, end, weights[done : done + step], len(scores))
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            done, step = done + step, step * 2
+        # Of the common terms, read only the blocks that can still reach the k-th score.
+        place, weights = place[done:], weights[done:]
+        n = self.first[place + 1] - self.first[place]
+        entries, weight, until = _spread(self.first[place], self.first[place + 1]), np.repeat(weights, n), np.append(0, np.cumsum(n))
+        block, most = self.block[entries], self.most[entries] * weight
+        rest, done, step = np.bincount(block, most, len(scores) // BLOCK), 0, 8
+        while done < len(place):
+            open_ = scores.reshape(-1, BLOCK).max(1) + rest + 1e-8 >= least
+            now = slice(until[done], until[min(done + step, len(place))])
+            mine = np.flatnonzero(open_[block[now]]) + now.start
+            scores += self._gains(self.at[entries[mine]], self.at[entries[mine] + 1], weight[mine], len(scores))
+            rest -= np.bincount(block[now], most[now], len(rest))
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            done, step = done + step, step * 2
+        hit = np.flatnonzero(scores >= max(least - 1e-8, 1e-300))
         best = hit[np.lexsort((self.ids[hit], -np.round(scores[hit], 9)))][:k]
         return self.ids[best], scores[best]
 
