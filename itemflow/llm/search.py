@@ -161,8 +161,9 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float =
     shards = (total["bytes"] or 0) // shard_bytes + 1
     idf = F.log(1 + (F.lit(total["docs"]) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = uses.join(frequency, "term").select("query_id", "term", (F.col("uses") * idf).alias("weight"))
+    # By weight, the terms that queries share stand in the same order, so that their copies compress well.
     packed = materialize(
-        weighted.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("t")).select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")),
+        weighted.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("weight", "term"))).alias("t")).select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")),
         "search-weights",
     )
     # Every shard answers every query.
