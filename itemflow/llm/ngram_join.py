@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     # Of each class of equal sets one takes part; its first n-grams lead to possible partners.
     leaders = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    heads = leaders.select("doc_id", F.explode("head").alias("gram"))
+    heads = leaders.select("doc_id", "n", F.posexplode("head").alias("at", "gram")).select("doc_id", "gram", (F.col("n") - F.col("at")).alias("room"))
     shared = heads.groupBy("gram").agg(F.count("*").alias("sets"), F.min("doc_id").alias("pivot")).filter("sets > 1").drop("sets")
     met = materialize(heads.join(shared, "gram"), "ngram-meetings")
     sizes = materialize(leaders.select("doc_id", "n"), "ngram-sizes")
@@ -191,13 +191,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     roots = materialize(connected_components(links), "ngram-roots")
 
     # Then, across groups, all sets that have as many first n-grams in common as similar sets must have.
-    grouped = met.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("gram", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    grouped = met.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("gram", "doc_id", "room", F.coalesce("root", "doc_id").alias("root"))
     mixed = grouped.groupBy("gram").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("gram")
     left = materialize(grouped.join(mixed, "gram", "left_semi").join(sizes, "doc_id"), "ngram-open")
-    x, y = (left.select("gram", *[F.col(c).alias(c + k) for c in ("doc_id", "n", "root")]) for k in "xy")
-    near = 100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")
-    crossing = x.join(y, "gram").filter((F.col("doc_idx") < F.col("doc_idy")) & (F.col("rootx") != F.col("rooty")) & near)
-    pairs = crossing.groupBy(F.col("doc_idx").alias("pivot"), F.col("doc_idy").alias("doc_id")).agg(F.count("*").alias("common"))
+    x, y = (left.select("gram", *[F.col(c).alias(c + k) for c in ("doc_id", "n", "room", "root")]) for k in "xy")
+    # Where the first n-gram in common stands, all others must still fit behind it in both sets.
+    enough = F.least("roomx", "roomy") >= F.ceil(percent * (F.col("nx") + F.col("ny")) / (100 + percent))
+    crossing = x.join(y, "gram").filter((F.col("doc_idx") < F.col("doc_idy")) & (F.col("rootx") != F.col("rooty")) & enough)
+    pairs = materialize(crossing.select(F.col("doc_idx").alias("pivot"), F.col("doc_idy").alias("doc_id")).distinct(), "ngram-crossing")
+    head = leaders.select("doc_id", "head")
+    both = pairs.join(head, "doc_id").join(head.select(F.col("doc_id").alias("pivot"), F.col("head").alias("other")), "pivot")
+    pairs = both.select("pivot", "doc_id", F.size(F.array_intersect("head", "other")).alias("common"))
     again = materialize(_compare(_promising(pairs, sizes, percent, 1.0), rows, size, late, percent), "ngram-links")
     joined = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(again))
 
