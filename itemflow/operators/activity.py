@@ -259,15 +259,21 @@ def article_readers(log: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_readers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (UTC day, article): exact reads and a HyperLogLog++ estimate of distinct devices."""
+def approx_distinct_readers(log: DataFrame, log2_registers: int = 12) -> DataFrame:
+    """Per (UTC day, article): exact reads and a HyperLogLog estimate of distinct devices.
+
+    The sketch of an article with few readers lists them, and only grows to its
+    2 ** ``log2_registers`` bytes with their number. Devices are hashed first,
+    since the sketch leaves out empty text.
+    """
+    device = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     agg = (
         _timed(log)
         .where(F.col("article_id").isNotNull())
         .groupBy(utc_day_key(F.col("epoch_s")).alias("day"), "article_id")
         .agg(
             F.count(F.lit(1)).alias("reads"),
-            F.approx_count_distinct("user_id", rsd).alias("_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(device, F.lit(log2_registers))).alias("_est"),
         )
     )
     return agg.select("day", "article_id", "reads", F.least("_est", "reads").alias("readers_est"))

@@ -16,13 +16,11 @@ The stages, each a DataFrame -> DataFrame step:
    after it (WindowGroupLimit), so a very active user never sends all its
    candidates to one task.
 
-:func:`recommend` runs steps 3-5 in one of two physical shapes. When the
-pruned edge table is at most ``BROADCAST_EDGE_ROWS`` rows (counted after it
-is written), it is broadcast and the preferences are partitioned by user, so
-the (user, candidate) rows, the largest intermediate, are summed and filtered
-where they are produced (:func:`unseen_scores_broadcast`). Otherwise both
-sides are shuffled by item through :func:`grid_join` and the sums by
-(user, candidate).
+:func:`recommend` runs steps 3-5 as one join and one aggregate (:func:`unseen_scores`).
+The edges are written first, so Spark knows their size: up to
+``spark.sql.autoBroadcastJoinThreshold`` they go to every task and the (user,
+candidate) rows, the largest intermediate, are summed where they are made;
+beyond it both sides are shuffled by item.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from itemflow.functions.text import is_finite
-from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join
+from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join, split_sides
 from itemflow.workspace import materialize
 
 # Scores are rounded to this many decimals for ranking only,
@@ -42,9 +40,8 @@ RANK_DECIMALS = 9
 
 _WINDOW_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-# Largest edge table (directed edges after pruning) that scoring broadcasts.
-# About 80 bytes per edge in memory, so this bound keeps the broadcast near 400 MB.
-BROADCAST_EDGE_ROWS = 5_000_000
+# (user, candidate) rows that one task is to make at most, roughly.
+ROWS_PER_TASK = 4_000_000
 
 
 def _allow_group_limit(df: DataFrame, k: int) -> None:
@@ -189,35 +186,41 @@ def _scores_by_user(x: DataFrame) -> DataFrame:
     )
 
 
-def unseen_scores_broadcast(prefs: DataFrame, edges: DataFrame, hot_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Unseen candidate scores with the (size-checked) edge table broadcast.
+def unseen_scores(prefs: DataFrame, edges: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Summed scores of the candidates a user has no preference row for.
 
-    Preferences are hash-partitioned by user and joined map-side with the
-    edges, so each user's contributions are summed in the task that made
-    them: the (user, candidate) rows, the largest intermediate, are never
-    shuffled. Every item of the edge table also gets a self edge marked
-    ``seen``, so a user's own preference rows (of any value) flag the items
-    to exclude within the same aggregate. Users with more than ``hot_rows``
-    preference rows are split by a hash of the item across several tasks and
-    finish with one shuffle of their partial sums.
+    Every item also gets an edge to itself marked ``seen``, so a user's own rows
+    (of any value) flag the items to exclude within the same aggregate.
+    Preferences are partitioned by user, into more parts the more rows the join
+    makes. Users with more than ``block_rows`` rows are split by a hash of the
+    item and finish with a shuffle of their partial sums; items with many rows
+    on both sides are split as in :func:`grid_join`.
     """
     spark = prefs.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    e = edges.select("item_id", "neighbor_id", "similarity", F.lit(0).alias("seen"))
+    edges = materialize(edges.select("item_id", "neighbor_id", "similarity"), "item-edges")
+    p = prefs.select("user_id", "item_id", "pref")
     own = edges.select("item_id").distinct().select(
         "item_id", F.col("item_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity"), F.lit(1).alias("seen")
     )
-    ext = F.broadcast(e.unionByName(own))
-    p = prefs.select("user_id", "item_id", "pref")
-    hot = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
-    normal = p.join(hot.select("user_id"), "user_id", "left_anti").repartition(parts, "user_id")
+    marked = edges.withColumn("seen", F.lit(0)).unionByName(own)
+    held, targets, on = split_sides(p, marked, ["item_id"], ["user_id"], ["neighbor_id"], block_rows)
+    targets = materialize(targets, "scoring-edges")
+
+    degrees = edges.groupBy("item_id").agg(F.count(F.lit(1)).alias("_edges"))
+    made = p.groupBy("item_id").agg(F.count(F.lit(1)).alias("_rows")).join(degrees, "item_id")
+    rows = made.agg(F.sum(F.col("_rows") * F.col("_edges"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
+
+    active = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > block_rows)
+    active = materialize(active, "active-users")
+    normal = held.join(active.select("user_id"), "user_id", "left_anti").repartition(parts, "user_id")
     heavy = (
-        p.join(hot, "user_id")
-        .withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.ceil(F.col("_rows") / F.lit(hot_rows))))
+        held.join(active, "user_id")
+        .withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.ceil(F.col("_rows") / F.lit(block_rows))))
         .repartition(parts, "user_id", "_salt")
         .drop("_rows", "_salt")
     )
-    return _scores_by_user(normal.join(ext, "item_id")).unionByName(_scores_by_user(heavy.join(ext, "item_id")))
+    return _scores_by_user(normal.join(targets, on)).unionByName(_scores_by_user(heavy.join(targets, on)))
 
 
 def scored_candidates(
@@ -240,7 +243,6 @@ def recommend(
     neighbors: int | None = None,
     min_score: float | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    broadcast_edge_rows: int | None = BROADCAST_EDGE_ROWS,
 ) -> DataFrame:
     """Top ``top_n`` unseen items per user: user_id, item_id, score, rank.
 
@@ -250,22 +252,8 @@ def recommend(
     scores with every edge; ``neighbors=k`` keeps each item's k best edges.
     ``min_score`` keeps only scores strictly above it. Users without unseen
     candidates get no rows.
-
-    When the pruned edge table has at most ``broadcast_edge_rows`` rows it is
-    broadcast (:func:`unseen_scores_broadcast`); otherwise, or with
-    ``broadcast_edge_rows=None``, both sides are shuffled by item through a
-    :func:`grid_join` and the scores are shuffled by (user, item).
     """
     edges = finite_edges(symmetrize(sims))
     if neighbors is not None:
         edges = top_k_neighbors(edges, neighbors).drop("rank")
-    if broadcast_edge_rows:
-        # The edge table is written once; its row count (from file metadata)
-        # decides whether it is small enough to broadcast.
-        edges = materialize(edges, "scoring-edges")
-        if edges.count() <= broadcast_edge_rows:
-            unseen = unseen_scores_broadcast(prefs, edges, block_rows)
-            return top_n_per_user(min_score_filter(unseen, min_score), top_n)
-    scores = score_candidates(score_contributions(candidate_join(prefs, edges, block_rows)))
-    unseen = min_score_filter(exclude_seen(scores, prefs), min_score)
-    return top_n_per_user(unseen, top_n)
+    return top_n_per_user(min_score_filter(unseen_scores(prefs, edges, block_rows), min_score), top_n)

@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.text import is_finite
 from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join
+from itemflow.workspace import materialize
 
-METHODS = ("cos", "cooccurrence", "jaccard")
+METHODS = ("cos", "cooccurrence", "jaccard", "adjusted_cosine", "euclidean")
+
+# Centred preferences and adjusted similarities this close to zero are rounding errors.
+ZERO = 1e-9
 
 
 def summed_preferences(prefs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +44,11 @@ def summed_preferences(prefs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _prepared(prefs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Summed preferences, written once: item statistics, hot users and pairs all read them."""
+    return materialize(summed_preferences(prefs, by), "summed-preferences")
+
+
 def drop_heavy_users(prefs: DataFrame, max_items: int, by: Sequence[str] = ()) -> DataFrame:
     """Remove every user holding more than ``max_items`` distinct items."""
     keys = [*by, "user_id"]
@@ -61,16 +70,18 @@ def _item_stats(prefs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def co_held_pairs(
-    prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
+    prefs: DataFrame,
+    by: Sequence[str] = (),
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    values: Sequence[str] = ("pref",),
 ) -> DataFrame:
     """One row per user and unordered pair of items the user holds (item_a < item_b).
 
     ``prefs`` must be unique per (by, user, item). Output columns: by,
-    user_id, item_a, item_b, pref_a, pref_b.
+    user_id, item_a, item_b, and both items' ``values`` (pref_a, pref_b).
     """
     on = [*by, "user_id"]
-    a = prefs.select(*on, F.col("item_id").alias("item_a"), F.col("pref").alias("pref_a"))
-    b = prefs.select(*on, F.col("item_id").alias("item_b"), F.col("pref").alias("pref_b"))
+    a, b = (prefs.select(*on, *[F.col(c).alias(f"{c.removesuffix('_id')}_{k}") for c in ("item_id", *values)]) for k in "ab")
     return grid_join(
         a, b, on, ["item_a"], ["item_b"], block_rows, condition=F.col("item_a") < F.col("item_b")
     )
@@ -104,7 +115,7 @@ def cosine_similarity(
     ``prefs`` are raw (user_id, item_id, pref) rows; non-finite values are
     dropped and repeats summed first. Items with a zero norm give no pairs.
     """
-    p = summed_preferences(prefs, by)
+    p = _prepared(prefs, by)
     stats = _item_stats(p, by).where(F.col("norm2") > 0)
     agg = _with_item_stats(_pair_aggregate(p, by, block_rows), stats, by)
     return agg.select(
@@ -119,7 +130,7 @@ def cooccurrence(
     prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Number of distinct users holding both items of each co-held pair: co_users."""
-    p = summed_preferences(prefs, by)
+    p = _prepared(prefs, by)
     pairs = co_held_pairs(p, by, block_rows)
     return pairs.groupBy(*by, "item_a", "item_b").agg(F.count(F.lit(1)).alias("co_users"))
 
@@ -128,7 +139,7 @@ def jaccard_similarity(
     prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Jaccard similarity of the user sets of each co-held pair."""
-    p = summed_preferences(prefs, by)
+    p = _prepared(prefs, by)
     agg = _with_item_stats(_pair_aggregate(p, by, block_rows), _item_stats(p, by), by)
     return agg.select(
         *by,
@@ -140,13 +151,51 @@ def jaccard_similarity(
     )
 
 
+def pair_measures(
+    prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Every co-held pair with one column per measure, from a single pairing of items.
+
+    * ``cooccurrence``: users holding both items; ``jaccard``: their share of the
+      users holding either.
+    * ``adjusted_cosine``: cosine of preferences less each user's mean, so that
+      users who score high throughout count like others; null where an item has
+      no preference off the mean.
+    * ``euclidean``: 1 / (1 + distance of the common users' preferences).
+    """
+    p = _prepared(prefs, by)
+    users = [*by, "user_id"]
+    off = F.col("pref") - F.col("_mean")
+    p = p.join(p.groupBy(*users).agg(F.avg("pref").alias("_mean")), users).select(
+        *users, "item_id", "pref", F.when(F.abs(off) > ZERO, off).otherwise(0.0).alias("centred")
+    )
+    gap = F.col("pref_a") - F.col("pref_b")
+    pairs = co_held_pairs(p, by, block_rows, ["pref", "centred"]).groupBy(*by, "item_a", "item_b").agg(
+        F.count(F.lit(1)).alias("co_users"),
+        F.sum(gap * gap).alias("gap2"),
+        F.sum(F.col("centred_a") * F.col("centred_b")).alias("dot"),
+    )
+    x = _with_item_stats(pairs, _item_stats(p.withColumn("pref", F.col("centred")), by), by)
+    norms = F.sqrt("norm2_a") * F.sqrt("norm2_b")
+    cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("dot") / norms))
+    return x.select(
+        *by,
+        "item_a",
+        "item_b",
+        F.col("co_users").cast("double").alias("cooccurrence"),
+        (F.col("co_users") / (F.col("users_a") + F.col("users_b") - F.col("co_users"))).alias("jaccard"),
+        F.when(norms > 0, F.when(F.abs(cosine) > ZERO, cosine).otherwise(0.0)).alias("adjusted_cosine"),
+        (1 / (1 + F.sqrt("gap2"))).alias("euclidean"),
+    )
+
+
 def item_similarity(
     prefs: DataFrame,
     method: str = "cos",
     by: Sequence[str] = (),
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Similarity by method name: 'cos', 'cooccurrence' or 'jaccard'.
+    """Similarity by method name, one of ``METHODS``.
 
     Unknown names raise ``ValueError`` before any plan is built.
     """
@@ -158,6 +207,9 @@ def item_similarity(
         return cooccurrence(prefs, by, block_rows).select(
             *by, "item_a", "item_b", F.col("co_users").cast("double").alias("similarity")
         )
+    if method in METHODS:
+        found = pair_measures(prefs, by, block_rows).where(F.col(method).isNotNull())
+        return found.select(*by, "item_a", "item_b", F.col(method).alias("similarity"))
     raise ValueError(f"unknown similarity method {method!r}; expected one of {METHODS}")
 
 
@@ -188,7 +240,7 @@ def approx_cosine_similarity(
     recall is approximate. Sampling is a hash of (user, item, seed), so runs
     are repeatable.
     """
-    summed = summed_preferences(prefs)
+    summed = _prepared(prefs)
     p = summed.join(_item_stats(summed, ()).where(F.col("norm2") > 0), "item_id")
     keep = F.least(F.lit(1.0), F.lit(gamma**0.5) * F.abs(F.col("pref")) / F.sqrt(F.col("norm2")))
     sampled = p.where(_uniform("user_id", "item_id", seed=seed) < keep).select("user_id", "item_id", "pref")

@@ -9,9 +9,9 @@ the join runs on (key, left block, right block). Every matching pair meets in
 exactly one task, and each task produces at most about ``block_rows``
 squared rows. Keys whose output is below that get one block and no copies.
 
-The hot-key table has at most (left rows / block_rows) entries, so adaptive
-execution can broadcast it; its join with each side is a left join that
-adaptive skew handling can split.
+The hot-key table has at most (left rows / block_rows) entries. It is written
+first, so that Spark knows its size and can look keys up without shuffling
+either side.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.workspace import materialize
+
 DEFAULT_BLOCK_ROWS = 2000
 
 
@@ -56,24 +58,17 @@ def _blocks(n: Column) -> Column:
     return F.coalesce(n, F.lit(1))
 
 
-def grid_join(
+def split_sides(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     left_spread: Sequence[str],
     right_spread: Sequence[str],
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    condition: Column | None = None,
-) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on ``on``, splitting hot keys.
-
-    ``left_spread`` / ``right_spread`` are the columns hashed to pick a row's
-    block; they should vary within a key. Apart from ``on``, the two sides must
-    have distinct column names. ``condition`` is an extra join predicate over
-    the columns of both sides.
-    """
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their block numbers, and the columns to join them on."""
     on = list(on)
-    hot = hot_key_blocks(left, right, on, block_rows)
+    hot = materialize(hot_key_blocks(left, right, on, block_rows), "hot-keys")
     lb = _blocks(F.col("_gl"))
     rb = _blocks(F.col("_gr"))
     l = (
@@ -88,7 +83,26 @@ def grid_join(
         .withColumn("_bl", F.explode(F.sequence(F.lit(0), lb - 1)))
         .drop("_gl", "_gr")
     )
-    keys = on + ["_bl", "_br"]
+    return l, r, on + ["_bl", "_br"]
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_spread: Sequence[str],
+    right_spread: Sequence[str],
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Inner join of ``left`` and ``right`` on ``on``, splitting hot keys.
+
+    ``left_spread`` / ``right_spread`` are the columns hashed to pick a row's
+    block; they should vary within a key. Apart from ``on``, the two sides must
+    have distinct column names. ``condition`` is an extra join predicate over
+    the columns of both sides.
+    """
+    l, r, keys = split_sides(left, right, on, left_spread, right_spread, block_rows)
     if condition is None:
         return l.join(r, keys, "inner").drop("_bl", "_br")
     # Rename the right-hand keys so that a self-join stays unambiguous.

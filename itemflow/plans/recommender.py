@@ -1,7 +1,8 @@
 """Recommendation queries over a data folder of Parquet tables.
 
 Each function takes ``(spark, data_dir)``, reads the tables it needs from
-``data_dir`` and returns a lazy DataFrame; nothing runs until the caller acts.
+``data_dir`` and returns a DataFrame. Those that pair items or score candidates
+write intermediate tables when called; the rest runs when the caller acts.
 
 Inputs:
 
@@ -94,17 +95,17 @@ def item_similarity_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_similarity_other_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similarity by each non-cosine method the similarity job knows, with its name."""
-    p = preferences(spark, data_dir)
-    parts = [
-        sim.item_similarity(p, m).select(F.lit(m).alias("method"), "item_a", "item_b", "similarity")
-        for m in sim.METHODS
-        if m != "cos"
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Every measure except cosine side by side, one row per method and article pair."""
+    methods = [m for m in sim.METHODS if m != "cos"]
+    measured = sim.pair_measures(preferences(spark, data_dir))
+    return measured.unpivot(["item_a", "item_b"], methods, "method", "similarity").where("similarity is not null").select(
+        "method", "item_a", "item_b", "similarity"
+    )
+
+
+def item_similarity_adjusted_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine similarity of article pairs over preferences less each device's mean."""
+    return sim.item_similarity(preferences(spark, data_dir), "adjusted_cosine")
 
 
 CRAWLER_MAX_ITEMS = 500

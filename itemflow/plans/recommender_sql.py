@@ -125,6 +125,32 @@ SELECT item_a, item_b, co_users / (ca.users + cb.users - co_users) AS similarity
 FROM co JOIN cnt ca ON ca.item_id = item_a JOIN cnt cb ON cb.item_id = item_b"""
 )
 
+ITEM_SIMILARITY_OTHER_METHODS_SQL = (
+    "WITH"
+    + PREFS
+    + """,
+  summed AS (SELECT user_id, item_id, sum(pref) AS p FROM prefs WHERE isfinite(pref)
+             GROUP BY user_id, item_id HAVING isfinite(sum(pref))),
+  off AS (SELECT *, p - avg(p) OVER (PARTITION BY user_id) AS d FROM summed),
+  sp AS (SELECT user_id, item_id, p, CASE WHEN abs(d) > 1e-9 THEN d ELSE 0 END AS c FROM off),
+  item AS (SELECT item_id, count(*) AS users, sqrt(sum(c * c)) AS norm FROM sp GROUP BY item_id),
+  pair AS (SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n, sum(a.c * b.c) AS dot,
+                  sqrt(sum((a.p - b.p) * (a.p - b.p))) AS gap
+           FROM sp a JOIN sp b ON a.user_id = b.user_id AND a.item_id < b.item_id GROUP BY 1, 2),
+  m AS (SELECT pair.*, n / (x.users + y.users - n) AS jaccard, x.norm * y.norm AS norms
+        FROM pair JOIN item x ON x.item_id = item_a JOIN item y ON y.item_id = item_b)
+SELECT 'cooccurrence' AS method, item_a, item_b, n::DOUBLE AS similarity FROM m
+UNION ALL SELECT 'jaccard', item_a, item_b, jaccard FROM m
+UNION ALL SELECT 'euclidean', item_a, item_b, 1 / (1 + gap) FROM m
+UNION ALL SELECT 'adjusted_cosine', item_a, item_b, dot / norms FROM m WHERE norms > 0"""
+)
+
+ITEM_SIMILARITY_ADJUSTED_COSINE_SQL = (
+    "SELECT item_a, item_b, similarity FROM ("
+    + ITEM_SIMILARITY_OTHER_METHODS_SQL
+    + ") WHERE method = 'adjusted_cosine'"
+)
+
 ITEM_SIMILARITY_CAPPED_USERS_SQL = (
     "WITH"
     + PREFS

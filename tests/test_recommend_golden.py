@@ -85,23 +85,40 @@ def test_other_methods(prefs):
         sim.item_similarity(prefs, "euclid")
 
 
-@pytest.mark.parametrize("edge_rows, hot_rows", [(None, 2), (1000, 1), (1000, 2), (1000, 1000)])
-def test_scoring_paths_agree(prefs, edge_rows, hot_rows):
+def test_adjusted_cosine_and_euclidean(spark):
+    # Less their means: u1 A -1, B 1; u2 A 2, B -1, C -1; u3 (a single item) C 0.
+    rows = [("u1", "A", 1.0), ("u1", "B", 3.0), ("u2", "A", 5.0), ("u2", "B", 2.0), ("u2", "C", 2.0), ("u3", "C", 4.0), ("u3", "C", 1.0)]
+    p = spark.createDataFrame(rows, "user_id string, item_id string, pref double")
+    found = {m: {r.item_a + r.item_b: round(r.similarity, 6) for r in sim.item_similarity(p, m).collect()} for m in ("adjusted_cosine", "euclidean")}
+    assert found["adjusted_cosine"] == {"AB": round(-3 / 10**0.5, 6), "AC": round(-2 / 5**0.5, 6), "BC": round(1 / 2**0.5, 6)}
+    assert found["euclidean"] == {"AB": round(1 / (1 + 13**0.5), 6), "AC": 0.25, "BC": 1.0}
+
+
+@pytest.fixture(params=["10MB", "-1"])
+def broadcast_threshold(spark, request):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 1000])
+def test_scoring_independent_of_blocks_and_join(prefs, broadcast_threshold, block_rows):
     s = sim.cosine_similarity(prefs)
-    got = recs(rec.recommend(prefs, s, 20, block_rows=hot_rows, broadcast_edge_rows=edge_rows))
+    got = recs(rec.recommend(prefs, s, 20, block_rows=block_rows))
     assert got == {
         ("u1", "C"): (3.36, 1), ("u1", "D"): (1.92, 2), ("u2", "B"): (3.36, 1), ("u2", "D"): (1.92, 2),
         ("u3", "A"): (3.36, 1), ("u4", "B"): (1.44, 1), ("u4", "C"): (1.44, 2)}
 
 
-def test_nan_preferences_mark_seen_but_do_not_score(spark):
+def test_nan_preferences_mark_seen_but_do_not_score(spark, broadcast_threshold):
     rows = PREFS + [("u4", "C", float("nan")), ("u1", "D", float("nan"))]
     p = spark.createDataFrame(rows, "user_id string, item_id string, pref double")
     s = sim.cosine_similarity(p)
-    for edge_rows in (None, 1000):
-        got = recs(rec.recommend(p, s, 20, broadcast_edge_rows=edge_rows))
-        assert ("u4", "C") not in got and ("u1", "D") not in got
-        assert got[("u1", "C")] == (3.36, 1) and got[("u4", "B")] == (1.44, 1)
+    got = recs(rec.recommend(p, s, 20))
+    assert ("u4", "C") not in got and ("u1", "D") not in got
+    assert got[("u1", "C")] == (3.36, 1) and got[("u4", "B")] == (1.44, 1)
 
 
 def test_large_k_equals_unpruned(prefs):
