@@ -246,6 +246,22 @@ def hit_rate(recs: DataFrame, test_reads: DataFrame) -> DataFrame:
     ).select("user_id", "recommended", "hits", (F.col("hits") / F.col("recommended")).alias("hit_rate"))
 
 
+def table_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows to insert, update and delete in ``stored`` recommendations so that they become ``fresh``.
+
+    Scores are compared to 9 decimals. ``score`` and ``rank`` are the fresh ones, null for a delete.
+    """
+    keys = ["user_id", "item_id"]
+    old = stored.select(*keys, F.round("score", 9).alias("_score"), F.col("rank").alias("_rank"))
+    both = old.join(fresh.select(*keys, F.round("score", 9).alias("score"), "rank"), keys, "full")
+    change = (
+        F.when(F.col("_rank").isNull(), "insert")
+        .when(F.col("rank").isNull(), "delete")
+        .when((F.col("score") != F.col("_score")) | (F.col("rank") != F.col("_rank")), "update")
+    )
+    return both.select(*keys, change.alias("change"), "score", "rank").where(F.col("change").isNotNull())
+
+
 # -- (spark, data_dir) queries -------------------------------------------------
 
 
@@ -353,3 +369,14 @@ def recommendation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_recommendations(rec.recommend(early, related, 20), store)
     refresh_recommendations(rec.recommend(materialize(rl.log_preferences(log), "log-preferences"), related, 20), store)
     return stored_recommendations(spark, store)
+
+
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a serving database must change when the reads received on 2024-04-30 have come in."""
+    log = table(spark, data_dir, "read_log")
+    related = parse_similarities(table(spark, data_dir, "related_lines"))
+    stored, fresh = (
+        rec.recommend(materialize(rl.log_preferences(log.where(F.col("recv_ts") < F.lit(limit).cast("timestamp"))), "log-preferences"), related, 20)
+        for limit in ("2024-04-30T00:00:00Z", "2024-05-01T00:00:00Z")
+    )
+    return table_changes(stored, fresh)

@@ -18,6 +18,7 @@ import pytest
 
 from itemflow.operators import recommend as rec
 from itemflow.operators import similarity as sim
+from itemflow.plans.jobs import table_changes
 
 PREFS = [("u1", "A", 3.0), ("u1", "B", 4.0), ("u2", "A", 4.0), ("u2", "C", 4.0),
          ("u3", "B", 3.0), ("u3", "C", 3.0), ("u3", "D", 4.0), ("u4", "D", 3.0)]
@@ -125,3 +126,12 @@ def test_large_k_equals_unpruned(prefs):
     s = sim.cosine_similarity(prefs)
     assert recs(rec.recommend(prefs, s, 20, neighbors=3)) == recs(rec.recommend(prefs, s, 20))
     assert recs(rec.recommend(prefs, s, 20, neighbors=2)) != recs(rec.recommend(prefs, s, 20))
+
+
+def test_table_changes(spark):
+    schema = "user_id string, item_id string, score double, rank int"
+    old = spark.createDataFrame([("u", "A", 3.0, 1), ("u", "B", 2.0, 2), ("u", "C", 1.0, 3), ("v", "A", 1.0, 1)], schema)
+    new = spark.createDataFrame([("u", "A", 3.0 + 1e-12, 1), ("u", "C", 2.5, 2), ("u", "D", 1.0, 3), ("v", "A", 1.0, 1)], schema)
+    assert sorted(map(tuple, table_changes(old, new).collect())) == [
+        ("u", "B", "delete", None, None), ("u", "C", "update", 2.5, 2), ("u", "D", "insert", 1.0, 3)]
+    assert table_changes(new, new).count() == 0
