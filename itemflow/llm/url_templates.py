@@ -1,10 +1,10 @@
 """Judge urls by rules, and the rest by path templates learned per host.
 
-Each host's paths form a tree of segments. Level by level, segments that vary
-like ids become wildcards, and branches whose share of blocked urls does not
-differ from that of their siblings are merged into the wildcard too. What
-remains are the host's templates. A template is rejected when its smoothed share
-of blocked urls is high; the urls that rules decide are the labelled ones.
+The urls that rules decide are the labelled ones. Each host's paths form a tree of
+segments. Level by level, segments that vary like ids become one branch, labelled
+branches whose shares of blocked urls do not differ are merged, and so are the
+branches without labels, apart from the others. What remains are the host's
+templates. A template is rejected when its smoothed share of blocked urls is high.
 """
 
 from __future__ import annotations
@@ -55,47 +55,53 @@ def _variable(segment: Column) -> Column:
     return segment.rlike(r"^[0-9][0-9._-]*(?:\.[A-Za-z]{2,5})?$|^[0-9a-fA-F-]{16,}$")
 
 
-def learn_templates(urls: DataFrame, depth: int = 4, common_share: float = 0.02, z_limit: float = 2.0, prior_weight: float = 20.0) -> DataFrame:
+def learn_templates(urls: DataFrame, depth: int = 4, z_limit: float = 2.0, prior_weight: float = 20.0) -> DataFrame:
     """Give each url of ``urls`` (host, path, blocked: 1, 0 or null) its template and that template's blocked share.
 
-    One row per distinct (host, path) with template and blocked_share. A segment
-    keeps its own branch if it is not an id by its form, holds at least
-    ``common_share`` of its parent's urls, and its share of blocked urls lies
-    ``z_limit`` standard errors from its siblings'; all others are merged into
-    ``*``. Segments below ``depth`` are merged into ``**``. Shares are smoothed by
+    One row per distinct (host, path) with template and blocked_share. Segments
+    that are ids by their form share the branch ``*``. A labelled branch stays
+    apart if its share of blocked urls lies ``z_limit`` standard errors from that
+    of its siblings' labelled urls; the other labelled ones are merged into
+    ``#alike``. Branches without labels are merged into ``#unlabelled``, so that
+    their siblings' labels don't decide for them. No path holds a ``#``. Segments
+    below ``depth`` are merged into ``**``. Shares are smoothed by
     ``prior_weight`` urls: a host's template towards the same path shape on all
-    hosts, and that towards the share of all labelled urls.
+    hosts, and that towards 0, since rules pick their urls and say nothing about
+    the rest. What no label speaks about has the share 0.
     """
     counted = urls.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
+        F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
     )
     tree = counted.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     for level in range(depth):
         tree = tree.withColumn("segment", F.get("segments", F.lit(level))).withColumn(
             "branch", F.when(F.col("segment").isNull(), F.lit("")).when(_variable(F.col("segment")), F.lit("*")).otherwise(F.col("segment"))
         )
-        sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+        sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
         branches = tree.groupBy("host", "template", "branch").agg(*sums)
-        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
+        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "blocked")])
         others = F.col("all_labelled") - F.col("labelled")
         share, rest = F.col("blocked") / F.col("labelled"), (F.col("all_blocked") - F.col("blocked")) / others
         pooled = F.col("all_blocked") / F.col("all_labelled")
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
-        differs = F.when((F.col("labelled") > 0) & (others > 0), F.abs(share - rest) > z_limit * error).otherwise(F.lit(False))
-        own = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "branch", (differs & (F.col("n") >= common_share * F.col("all_n"))).alias("own")
+        each = 1 / F.col("labelled") + 1 / others
+        # Half a url less on either side: the normal approximation overrates differences between few urls.
+        differs = F.abs(share - rest) - each / 2 > z_limit * F.sqrt(pooled * (1 - pooled) * each)
+        step = (
+            F.when(F.col("branch") == "", F.lit(""))
+            .when(F.col("labelled") == 0, F.lit("/#unlabelled"))
+            .when(F.when(others > 0, differs).otherwise(F.lit(True)), F.concat(F.lit("/"), "branch"))
+            .otherwise(F.lit("/#alike"))
         )
-        step = F.when(F.col("branch") == "", F.lit("")).when(F.col("own"), F.concat(F.lit("/"), "branch")).otherwise(F.lit("/*"))
+        steps = branches.join(parents, ["host", "template"]).select("host", "template", "branch", step.alias("step"))
         # Written once per level: the next level reads the table twice.
-        tree = materialize(tree.join(own, ["host", "template", "branch"]).withColumn("template", F.concat("template", step)).drop("own", "branch", "segment"), "url-tree")
+        tree = materialize(tree.join(steps, ["host", "template", "branch"]).withColumn("template", F.concat("template", "step")).drop("step", "branch", "segment"), "url-tree")
     tree = tree.withColumn("template", F.when(F.size("segments") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
     shape = F.concat_ws("/", F.transform("segments", lambda s: F.when(_variable(s), F.lit("*")).otherwise(s)))
     tree = tree.withColumn("shape", shape)
-    total = tree.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("base_share"))
     shapes = tree.groupBy("shape").agg(F.sum("labelled").alias("shape_labelled"), F.sum("blocked").alias("shape_blocked"))
     templates = tree.groupBy("host", "template").agg(F.sum("labelled").alias("t_labelled"), F.sum("blocked").alias("t_blocked"))
-    scored = tree.join(shapes, "shape").join(templates, ["host", "template"]).join(F.broadcast(total), F.lit(True), "left")
-    wide = (F.col("shape_blocked") + prior_weight * F.coalesce("base_share", F.lit(0.5))) / (F.col("shape_labelled") + prior_weight)
+    scored = tree.join(shapes, "shape").join(templates, ["host", "template"])
+    wide = F.col("shape_blocked") / (F.col("shape_labelled") + prior_weight)
     return scored.select("host", "path", "template", ((F.col("t_blocked") + prior_weight * wide) / (F.col("t_labelled") + prior_weight)).alias("blocked_share"))
 
 
@@ -113,6 +119,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == k, F.lit(v)) for k, v in verdicts.items()], F.lit(None).cast("string"))
     rows = rows.withColumn("ruled", by_rule)
+    # As deep as the rules look, so that no level below them merges what they tell apart.
+    options = {"depth": max([4, *(len(r.path.strip("/").split("/")) for r in rules)])} | options
     learned = learn_templates(rows.select("host", "path", (F.col("ruled") == "block").cast("int").alias("blocked")), **options)
     learned_verdict = F.when((F.col("blocked_share") >= reject_share) & F.lit(bool(rules)), F.lit("block")).otherwise(F.lit("allow"))
     return rows.join(learned, ["host", "path"], "left").select(

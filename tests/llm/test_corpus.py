@@ -131,3 +131,15 @@ def test_url_rules_and_templates(spark):
     ]
     assert {got[i].verdict for i in (0, 4)} == {"block"} and {got[i].verdict for i in (1, 2, 5)} == {"allow"}
     assert len(got) == len(urls + learned) and all(r.verdict in ("allow", "block") for r in got.values())
+
+
+def test_labels_do_not_decide_for_unlabelled_sections(spark):
+    rules = [url_templates.Rule("com", "/fr/", "allow"), url_templates.Rule("com", "/de/", "block"), url_templates.Rule("c.com", "/s/1", "block"), url_templates.Rule("d.com", "/1/2/3/4/x/", "block")]
+    sections = [("a.com", "de", 400), ("a.com", "en", 600), ("b.com", "de", 40), ("b.com", "fr", 20), ("b.com", "en", 3940), ("c.com", "s", 300), ("c.com", "t", 300), ("d.com", "1/2/3/4/x", 90), ("d.com", "1/2/3/4/y", 30)]
+    pages = spark.createDataFrame([(f"{h}/{s}", f"http://{h}/{s}/{i}") for h, s, n in sections for i in range(n)], "page_id string, url string")
+    judged = url_templates.judge_urls(pages, rules)
+    blocked = {r.page_id: r.n for r in judged.filter("verdict = 'block'").groupBy("page_id").agg(F.count("*").alias("n")).collect()}
+    # Ids alike share their labels: /s/1... decides for all of /s/, but not for /t/.
+    assert blocked == {"a.com/de": 400, "b.com/de": 40, "c.com/s": 300, "d.com/1/2/3/4/x": 90}
+    templates = {(r.page_id, r.template) for r in judged.select("page_id", "template").distinct().collect()}
+    assert {("b.com/de", "/de/*"), ("b.com/fr", "/fr/*")} <= templates and len(templates) == len(sections)
