@@ -1,8 +1,14 @@
-"""Texts of short public licences and the usual one-line notices, by SPDX id.
+"""Texts of public licences and the usual one-line notices, by SPDX id.
 
-Copyright lines are left out; the comparison ignores them.
+Short licences stand here, without copyright lines, which the comparison ignores;
+long ones are files in ``licenses``, named by their id.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 MIT = """MIT License
 
 Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -91,6 +97,36 @@ freely, subject to the following restrictions:
 3. This notice may not be removed or altered from any source distribution.
 """
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+#: The publisher's address in GNU licences, which changed while their terms stayed.
+_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+_EARLIER_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def usual_copies(text: str) -> list[str]:
+    """The forms in which a licence's text is handed on.
+
+    With either web scheme and any of the publisher's addresses; with or without
+    the advice that follows the terms; and with its copyright line filled in, which
+    the comparison then ignores.
+    """
+    forms = [text, text.replace("https://", "http://"), text.replace("http://", "https://")]
+    forms += [re.sub(_ADDRESS, a, text) for a in _EARLIER_ADDRESSES]
+    # The second version of the GNU licence named its sister licence otherwise at first.
+    forms += [re.sub(r"GNU Lesser(\s+General\s+Public\s+License\s+instead)", r"GNU Library\1", f) for f in forms]
+    forms += [f.replace("Copyright [yyyy] [name of copyright owner]", "") for f in forms]
+    if _TERMS_END in text:
+        terms = [f.partition(_TERMS_END)[0] for f in forms]
+        forms += terms + [t + _TERMS_END for t in terms]
+    return list(dict.fromkeys(forms))
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    found = [f for f in files("itemflow.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")]
+    return [(f.name.removesuffix(".txt"), copy) for f in found for copy in usual_copies(f.read_text("utf-8"))]
+
+
 #: (SPDX id, text): whole licences and whole one-line notices.
 KNOWN_TEXTS = [
     ("MIT", MIT),
@@ -111,6 +147,7 @@ KNOWN_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_long_texts(),
 ]
 
 #: Spellings that count as the same word, other spelling first.

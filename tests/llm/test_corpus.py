@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -118,6 +119,22 @@ def test_licenses(spark):
     assert got[3] == got[4] == got[5] == (None, [])
 
 
+def test_long_licenses(spark):
+    texts = {f.stem: f.read_text("utf-8") for f in (Path(license_texts.__file__).parent / "licenses").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    apache = texts["Apache-2.0"]
+    copies = [
+        *texts.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Example Authors")),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("GPL-3.0-only", texts["GPL-3.0-only"].replace("https:", "http:")),
+        (None, apache.replace("perpetual", "temporary")),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(copies)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in license_texts.find_licenses(docs).collect()}
+    assert [got[i] for i in range(len(copies))] == [name for name, _ in copies]
+
+
 def test_url_rules_and_templates(spark):
     rule = url_templates.Rule
     rules = [rule("org", "/", "allow"), rule("a.org", "/x/", "block"), rule("shop.com", "/ads/", "block"), rule("shop.com", "/ads/ok", "allow")]
