@@ -217,11 +217,16 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
     A document comes once per pass that takes words of it; its text is what the
     pass takes, unchanged if that is all of it. Documents without words, and
-    those of which nothing is taken, are not in the mix. Of rows that repeat an id,
-    one stays.
+    those of which nothing is taken, are not in the mix. Rows without id, and those
+    that repeat one, are documents like any other.
     """
-    single = docs.dropDuplicates([id_col])
     options = {"weights": (5, 2, 1), "max_repeats": 3, "block_words": 128, "seed": 7, "source_col": "source"} | options
-    _, pieces = _mix(single, id_col=id_col, text_col=text_col, **options)
-    lists = pieces.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list(F.struct("start", "words", "uses")).alias("__pieces"))
-    return single.join(lists, single[id_col].eqNullSafe(lists["__id"])).drop("__id").mapInArrow(_rebuild(docs.columns, text_col), docs.schema)
+    # A key for each row: its id, the text's digest where that is null, and a number if others have the same.
+    # Rows that could swap numbers from one reading to the next are equal in all that the mix looks at.
+    digest = F.sha2(text_of(text_col), 256)
+    unnamed = F.when(F.col(id_col).isNull(), digest)
+    nth = F.row_number().over(Window.partitionBy(id_col, unnamed).orderBy(digest, options["source_col"]))
+    keyed = docs.withColumn("__nth", nth).withColumn("__key", F.struct(F.col(id_col).alias("id"), unnamed.alias("text"), F.when(F.col("__nth") > 1, F.col("__nth")).alias("nth")))
+    _, pieces = _mix(keyed, id_col="__key", text_col=text_col, **options)
+    lists = pieces.groupBy(F.col("doc_id").alias("__key")).agg(F.collect_list(F.struct("start", "words", "uses")).alias("__pieces"))
+    return keyed.join(lists, "__key").select(*docs.columns, "__pieces").mapInArrow(_rebuild(docs.columns, text_col), docs.schema)

@@ -51,6 +51,14 @@ def test_mix(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, "a b"), (None, "c d"), (None, "c d"), (1, "e f g"), (1, "e f g"), (1, "h"), (2, "i j"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    # A single source is taken once and whole.
+    mixed = mixing.mixed_documents(docs, block_words=1000).select("doc_id", "text").collect()
+    assert sorted(map(tuple, mixed), key=repr) == sorted(rows[:-1], key=repr)
+
+
 def test_packing_holds_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
