@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.common import text_of
 from itemflow.llm.hashing import text_bytes, word_hashes, words
-from itemflow.llm.repeats import Windows, joined, repeated_spans
+from itemflow.llm.repeats import Windows, joined, keyed_texts, repeated_spans
 
 
 def _as_characters(texts: pa.Array) -> list[str]:
@@ -36,7 +35,7 @@ def _locate(table: pa.Table) -> pa.Table:
     import ahocorasick
 
     table = table.combine_chunks()
-    ids, spans = table.column("row").to_pylist(), table.column("spans").to_pylist()
+    ids, spans = table.column("doc_id").to_pylist(), table.column("spans").to_pylist()
     texts = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
     coded = _as_characters(texts)
@@ -65,13 +64,13 @@ def repeated_phrases(docs: DataFrame, length: int = 35, shard_bytes: int = 6_000
     else in the corpus, the same document included; sequences are judged on the
     input. Columns: doc_id, n_words, n_removed, kept_sha256 (of the kept words
     joined by one space), cuts (first and last word, exclusive, of each removed
-    run). Null texts have no words. Ids must be unique; rows without id are left
-    out. Other columns are ignored.
+    run). Null texts have no words. Rows without id, or with a repeated one, are
+    documents like any other. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("row"), text_of(text_col).alias("text")).filter("row is not null")
+    rows = keyed_texts(docs, id_col, text_col)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("row", F.lit(11)), F.lit(total // shard_bytes + 1))
-    spans = repeated_spans(rows, Windows(length, gram=max(1, length // 4), slice_=min(8, length), by_word=True), once_in=shard)
-    return rows.join(spans, "row", "left").select("row", "text", "spans").groupBy(shard.alias("shard")).applyInArrow(
+    spans = repeated_spans(rows.select("row", "text"), Windows(length, gram=max(1, length // 4), slice_=min(8, length), by_word=True), once_in=shard)
+    return rows.join(spans, "row", "left").select("row", "doc_id", "text", "spans").groupBy(shard.alias("shard")).applyInArrow(
         _locate, "doc_id long, n_words long, n_removed long, kept_sha256 string, cuts array<long>"
     )

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.common import text_of
 from itemflow.llm.hashing import BASE, codes, mix, powers, runs, text_bytes, window_hashes, word_hashes, words
 from itemflow.workspace import materialize
 
@@ -166,6 +167,19 @@ def _cut(w: Windows):
     return work
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, row and text of each document; ``row`` is unique and never null.
+
+    Ids that are so themselves serve as ``row``. Otherwise the rows are numbered and
+    written, so that every later reading finds the same numbers.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    count, ids = rows.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if count == ids:
+        return rows.withColumn("row", F.col("doc_id"))
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "repeat-texts")
+
+
 def repeated_spans(rows: DataFrame, w: Windows, once_in: Column | None = None) -> DataFrame:
     """(row, spans) for each row (row long, text) with a repeated window.
 

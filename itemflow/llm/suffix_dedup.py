@@ -7,10 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from itemflow.llm.common import text_of
-from itemflow.llm.repeats import Windows, joined, repeated_spans
+from itemflow.llm.repeats import Windows, joined, keyed_texts, repeated_spans
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,10 +36,11 @@ def repeated_substrings(docs: DataFrame, length: int = 400, id_col: str = "doc_i
     the input. Columns: doc_id, n_bytes, n_removed, n_spans (removed runs),
     kept_sha256 (of the remaining bytes), cuts (begin and end of each removed run).
     Null texts count as empty, and texts shorter than ``length`` keep everything.
-    Ids must be unique; rows without id are left out. Other columns are ignored.
+    Rows without id, or with a repeated one, are documents like any other. Other
+    columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("row"), text_of(text_col).alias("text")).filter("row is not null")
-    spans = repeated_spans(rows, Windows(length, gram=max(1, length * 2 // 5), slice_=min(16, length)))
-    return rows.join(spans, "row", "left").select("row", "text", "spans").mapInArrow(
+    rows = keyed_texts(docs, id_col, text_col)
+    spans = repeated_spans(rows.select("row", "text"), Windows(length, gram=max(1, length * 2 // 5), slice_=min(16, length)))
+    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, cuts array<long>"
     )

@@ -79,6 +79,18 @@ def test_repeated_phrases(docs, texts, length):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in phrase_dedup.repeated_phrases(docs, length, shard_bytes=5000).collect()} == expected
 
 
+def test_repeats_in_rows_without_or_with_repeated_ids(spark):
+    r = random.Random(8)
+    passages = [sentence(r, 40) for _ in range(3)]
+    rows = [(None, passages[0]), (1, passages[0]), (None, passages[1]), (2, passages[1]), (2, passages[2]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(((i, 0 if t in (None, passages[2]) else len(t)) for i, t in rows), key=repr)
+    found = suffix_dedup.repeated_substrings(docs, 60).collect()
+    assert sorted(((x.doc_id, x.n_removed) for x in found), key=repr) == expected
+    found = phrase_dedup.repeated_phrases(docs).collect()
+    assert sorted(((x.doc_id, x.n_removed) for x in found), key=repr) == sorted(((i, 40 if n else 0) for i, n in expected), key=repr)
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, t in texts.items():
