@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.llm import exact_dedup, license_texts, mixing, ngram_join, packing, phrase_dedup, search, suffix_dedup, toxicity, url_templates
+from itemflow.llm import (
+    alignment,
+    exact_dedup,
+    html_text,
+    license_texts,
+    mixing,
+    ngram_join,
+    packing,
+    phrase_dedup,
+    ranked_search,
+    search,
+    suffix_dedup,
+    toxicity,
+    url_templates,
+)
 from itemflow.llm.url_templates import Rule
 from itemflow.workspace import table
 
@@ -77,3 +91,18 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to keep by their address."""
     return url_templates.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each document."""
+    return alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.main_texts(table(spark, data_dir, "pages"))
