@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "read_log", "articles", "channels", "pref_lines", "related_lines", "takedowns",
-    "orders", "lineitem", "customer", "events", "pages",
+    "orders", "lineitem", "customer", "events", "pages", "documents", "benchmark",
 ]
 
 
