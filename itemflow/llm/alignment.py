@@ -76,11 +76,19 @@ class PieceTokenizer:
 
 
 def split_text(text: str) -> list[str]:
-    """Pieces of a text with a space put before it, each beginning with a space."""
-    text = " " + text
-    if text[-1] == " " or _WHITE_THEN_SPACE.search(text):
-        return _CUT.split(text)
-    return [" " + w for w in text[1:].split(" ")]
+    """Pieces of a text with a space put before it. Each begins with a space, which is left out here."""
+    if text[-1:] == " " or text[:1] == " " or _WHITE_THEN_SPACE.search(text):
+        return [p[1:] for p in _CUT.split(" " + text)]
+    return text.split(" ")
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, the highest bytes last, so that they compress well."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n).T.copy().view("<i4")[:, 0]
 
 
 def common_cuts(a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray) -> np.ndarray:
@@ -147,19 +155,19 @@ class Aligned:
         if "▁" in "".join(pieces):
             ends.update(j for i, p in enumerate(pieces) if "▁" in p for j in (i, i + 1))
         ends = sorted(ends)
-        texts = ["".join(pieces[i:j]) for i, j in zip(ends, ends[1:])]
-        ids, equal = ([], []), np.ones(len(pieces), bool)
-        for i, j, text, *both in zip(ends, ends[1:], texts, a.encode(texts), b.encode(texts)):
-            if all(b"".join(map(t.tokens.__getitem__, found)) == text.encode() for t, found in zip((a, b), both)):
-                for all_, found in zip(ids, both):
-                    all_ += found
-            elif j == i + 1:
-                equal[i] = False
-            else:
-                *single, equal[i:j] = Aligned._encode(pieces[i:j], a, b, 1)
-                for all_, found in zip(ids, single):
-                    all_ += found.tolist()
-        return np.array(ids[0], np.int64), np.array(ids[1], np.int64), equal
+        ids, equal = [(np.zeros(0, np.int64),) * 2], np.ones(len(pieces), bool)
+        for k in range(0, len(ends) - 1, 50):
+            stretches = [slice(i, j) for i, j in zip(ends[k:], ends[k + 1 : k + 51])]
+            texts = ["".join(pieces[s]) for s in stretches]
+            for s, text, *both in zip(stretches, texts, a.encode(texts), b.encode(texts)):
+                if all(b"".join(map(t.tokens.__getitem__, found)) == text.encode() for t, found in zip((a, b), both)):
+                    ids.append(tuple(np.array(found, np.int64) for found in both))
+                elif s.stop == s.start + 1:
+                    equal[s] = False
+                else:
+                    *single, equal[s] = Aligned._encode(pieces[s], a, b, 1)
+                    ids.append(tuple(single))
+        return *(np.concatenate(x) for x in zip(*ids)), equal
 
     @staticmethod
     def _text(a_ids, b_ids, a_end, b_end, cuts, a_at, b_at) -> list[bytes]:
@@ -183,57 +191,57 @@ def _sizes(tokenizer: ByteLevelTokenizer | PieceTokenizer) -> np.ndarray:
 
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
-_ALIGNED = "run long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pieces binary, a long, b long, links long, piece_pairs binary"
+#: Rows for a run's documents (up to pieces), for its distinct id pairs (pair to links), and one for the pieces that hold each pair.
+_ALIGNED = "run long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pieces binary, n_pieces long, pair long, a long, b long, links long, holders binary, held binary, n_pairs long"
 
 
 def _align(a_path: str, b_path: str, run_bytes: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = kept(a_path, lambda: ByteLevelTokenizer(a_path)), kept(b_path, lambda: PieceTokenizer(b_path))
         run = TaskContext.get().partitionId() << 32
+        number: dict[str, int] = {}
         ids: list[int | None] = []
-        texts: list[str | None] = []
-        size = 0
+        texts: list[np.ndarray] = []
 
         def finish() -> Iterator[pa.RecordBatch]:
             nonlocal run
-            split = [split_text(t) if t else [] for t in texts]
-            number = {p: i for i, p in enumerate(dict.fromkeys(p for s in split for p in s))}
-            aligned = Aligned(list(number), a, b)
-            rows, uses = [], np.zeros(len(number), np.int64)
-            for doc_id, pieces in zip(ids, split):
-                at = np.fromiter(map(number.__getitem__, pieces), np.int32, len(pieces))
-                if not aligned.equal[at].all():
-                    at = at[:0]
-                sha = hashlib.sha256(b"".join(map(aligned.groups.__getitem__, at.tolist()))[:-1]).hexdigest() if len(at) else ""
-                uses += np.bincount(at, minlength=len(uses))
-                rows.append((doc_id, *(int(getattr(aligned, c)[at].sum()) for c in COUNTS), sha, at.tobytes()))
-            yield _batch(run, dict(zip(["doc_id", *COUNTS, "groups_sha256", "pieces"], zip(*rows))))
-            # The run's distinct id pairs, each with its links and with the pieces that hold it.
-            piece = np.repeat(np.arange(len(number), dtype=np.int32), aligned.n_links)
+            aligned = Aligned([" " + p for p in number], a, b)
+            uses = np.zeros(len(number), np.int64)
+            for i in range(0, len(ids), 1000):
+                rows = []
+                for doc_id, at in zip(ids[i : i + 1000], texts[i : i + 1000]):
+                    if not aligned.equal[at].all():
+                        at = at[:0]
+                    sha = hashlib.sha256(b"".join(map(aligned.groups.__getitem__, at.tolist()))[:-1]).hexdigest() if len(at) else ""
+                    np.add.at(uses, at, 1)
+                    rows.append((doc_id, *(int(getattr(aligned, c)[at].sum()) for c in COUNTS), sha, _pack(at), len(at)))
+                yield _batch(run, dict(zip(["doc_id", *COUNTS, "groups_sha256", "pieces", "n_pieces"], zip(*rows))))
+            piece = np.repeat(np.arange(len(number)), aligned.n_links)
             order = np.argsort(aligned.pairs, kind="stable")
             pairs, piece = aligned.pairs[order], piece[order]
             first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
-            links = np.add.reduceat(uses[piece], first) if len(first) else first
-            holders = piece.tobytes()
-            cuts = (4 * np.append(first, len(piece))).tolist()
-            used = np.flatnonzero(links)
-            for i in range(0, len(used), 20_000):
-                some = used[i : i + 20_000]
-                yield _batch(run, {"a": pairs[first[some]] >> 32, "b": pairs[first[some]] & 0xFFFFFFFF, "links": links[some], "piece_pairs": [holders[cuts[k] : cuts[k + 1]] for k in some.tolist()]})
+            if len(first):
+                links = np.add.reduceat(uses[piece], first)
+                yield _batch(run, {"pair": np.arange(len(first)), "a": pairs[first] >> 32, "b": pairs[first] & 0xFFFFFFFF, "links": links})
+                held = np.diff(np.append(first, len(piece)))
+                yield _batch(run, {"holders": [_pack(piece)], "held": [_pack(held)], "n_pieces": [len(piece)], "n_pairs": [len(first)]})
             run += 1
+            number.clear()
             ids.clear()
             texts.clear()
 
+        size = 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
                 ids += some.column(0).to_pylist()
-                texts += some.column(1).to_pylist()
+                for text in some.column(1).to_pylist():
+                    texts.append(np.array([number.setdefault(p, len(number)) for p in split_text(text)] if text else [], np.int32))
                 size += some.column(1).nbytes
                 if size >= run_bytes:
                     yield from finish()
                     size = 0
-        if texts:
+        if ids:
             yield from finish()
 
     return align
@@ -247,23 +255,23 @@ def _batch(run: int, columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in types], names=[c for c, _ in types])
 
 
-def _sum_counts(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+def _sum_counts(run: pa.Table, counts: pa.Table) -> pa.Table:
     """Best links and summed counts of a run's documents from its pairs' counts in the corpus."""
-    words = [np.frombuffer(x, np.int32) for x in docs.column("pieces").to_pylist()]
-    holders = [np.frombuffer(x, np.int32) for x in pairs.column("piece_pairs").to_pylist()]
-    size = max((int(w.max()) + 1 for w in words if len(w)), default=0)
-    piece = np.concatenate([np.zeros(0, np.int32), *holders])
-    lengths = [len(h) for h in holders]
-    out = {c: docs.column(c) for c in ["doc_id", *COUNTS]}
-    for name, column in (("n_best", "best"), ("count_sum", "n")):
-        value = np.repeat(pairs.column(column).to_numpy().astype(np.int64), lengths)
-        total = np.zeros(max(size, int(piece.max(initial=-1)) + 1), np.int64)
-        np.add.at(total, piece, value)
-        out[name] = pa.array([int(total[w].sum()) for w in words], pa.int64())
-    return pa.table(out | {"groups_sha256": docs.column("groups_sha256")})
-
-
-def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, run_bytes: int = 20_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    docs = run.filter(run.column("pieces").is_valid())
+    names = ["n_best", "count_sum"]
+    value = {c: np.zeros(1, np.int64) for c in names}
+    for row in run.filter(run.column("holders").is_valid()).to_pylist():
+        piece, held = _unpack(row["holders"], row["n_pieces"]), _unpack(row["held"], row["n_pairs"])
+        for c in names:
+            pair, value[c] = np.zeros(len(held), np.int64), np.zeros(int(piece.max()) + 1, np.int64)
+            pair[counts.column("pair").to_numpy()] = counts.column(c).to_numpy()
+            np.add.at(value[c], piece, np.repeat(pair, held))
+    at = [_unpack(p, n) for p, n in zip(docs.column("pieces").to_pylist(), docs.column("n_pieces").to_pylist())]
+    sums = {c: pa.array([int(value[c][w].sum()) for w in at], pa.int64()) for c in names}
+    return pa.table({c: docs.column(c) for c in ["doc_id", *COUNTS]} | sums | {"groups_sha256": docs.column("groups_sha256")})
+
+
+def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, run_bytes: int = 10_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How the tokens of a byte-level BPE (A) and of a sentencepiece model (B) lie over each text.
 
     One row per document: doc_id, n_a and n_b (tokens), n_groups (the finest groups
@@ -278,11 +286,11 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, run_byt
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     aligned = materialize(rows.mapInArrow(_align(byte_level_path, piece_path, run_bytes), _ALIGNED), "aligned-tokens")
-    pairs = aligned.filter("links is not null").select("run", "a", "b", "links", "piece_pairs")
+    pairs = aligned.filter("links > 0").select("run", "pair", "a", "b", "links")
     counts = materialize(pairs.groupBy("a", "b").agg(F.sum("links").alias("n")), "linked-ids")
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
-    judged = counts.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
-    known = pairs.join(judged, ["a", "b"]).select(F.col("run").alias("of_run"), "piece_pairs", "n", "best")
-    texts = aligned.filter("pieces is not null").select("run", "doc_id", *COUNTS, "groups_sha256", "pieces")
+    judged = counts.join(highest, "b").select("a", "b", F.col("n").alias("count_sum"), (F.col("n") == F.col("most")).cast("long").alias("n_best"))
+    known = pairs.join(judged, ["a", "b"]).select(F.col("run").alias("of_run"), "pair", "n_best", "count_sum")
+    runs = aligned.filter("pair is null").select("run", "doc_id", *COUNTS, "groups_sha256", "pieces", "n_pieces", "holders", "held", "n_pairs")
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return texts.groupBy("run").cogroup(known.groupBy("of_run")).applyInArrow(_sum_counts, schema)
+    return runs.groupBy("run").cogroup(known.groupBy("of_run")).applyInArrow(_sum_counts, schema)
