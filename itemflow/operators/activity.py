@@ -179,9 +179,8 @@ def base_channel() -> F.Column:
 
 
 def _named(agg: DataFrame, channels: DataFrame, cols: list[str]) -> DataFrame:
-    # The channel list is a small fixed lookup table, so it is broadcast.
     names = channels.select(F.col("channel_code").alias("base_channel"), *cols)
-    return agg.join(F.broadcast(names), "base_channel", "left")
+    return agg.join(names, "base_channel", "left")
 
 
 def channel_rollup(log: DataFrame, channels: DataFrame) -> DataFrame:

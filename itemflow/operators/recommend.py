@@ -16,21 +16,22 @@ The stages, each a DataFrame -> DataFrame step:
    after it (WindowGroupLimit), so a very active user never sends all its
    candidates to one task.
 
-:func:`recommend` runs steps 3-5 as one join and one aggregate (:func:`unseen_scores`).
-The edges are written first, so Spark knows their size: up to
-``spark.sql.autoBroadcastJoinThreshold`` they go to every task and the (user,
-candidate) rows, the largest intermediate, are summed where they are made;
-beyond it both sides are shuffled by item.
+:func:`recommend` runs steps 3-6 as a blocked product of two sparse tables,
+preferences and edges (:func:`top_unseen`): each task holds one block of the edges,
+passes one block of the users by it and sums there, so the (user, candidate) rows,
+by far the largest intermediate, never travel.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from itemflow.functions.text import is_finite
-from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join, split_sides
+from itemflow.operators.skew import DEFAULT_BLOCK_ROWS, grid_join
 from itemflow.workspace import materialize
 
 # Scores are rounded to this many decimals for ranking only,
@@ -40,8 +41,9 @@ RANK_DECIMALS = 9
 
 _WINDOW_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-# (user, candidate) rows that one task is to make at most, roughly.
+# Rows that one task of the blocked product is to make, and edges that it is to hold, at most, roughly.
 ROWS_PER_TASK = 4_000_000
+EDGES_PER_TASK = 1_000_000
 
 
 def _allow_group_limit(df: DataFrame, k: int) -> None:
@@ -172,55 +174,66 @@ def preview_scores(scores: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def _scores_by_user(x: DataFrame) -> DataFrame:
-    contribution = F.when(
-        is_finite(F.col("pref")) & (F.col("seen") == 0), F.col("pref") * F.col("similarity")
-    )
-    agg = x.groupBy("user_id", "neighbor_id").agg(
-        F.sum(contribution).alias("score"),
-        F.count(contribution).alias("_n"),
-        F.max("seen").alias("_seen"),
-    )
-    return agg.where((F.col("_n") > 0) & (F.col("_seen") == 0)).select(
-        "user_id", F.col("neighbor_id").alias("item_id"), "score"
-    )
+def _numbered(ids: DataFrame, name: str) -> DataFrame:
+    """id, no: a whole number for each distinct id, in the ids' order."""
+    ordered = ids.toDF("id").distinct().orderBy("id")
+    return materialize(ordered.withColumn("no", F.monotonically_increasing_id()), name)
+
 
+def _as_numbers(df: DataFrame, ids: DataFrame, column: str, to: str) -> DataFrame:
+    """``column`` replaced by the numbers of its ids; null is an id too."""
+    return df.join(ids, F.col(column).eqNullSafe(F.col("id"))).drop("id", column).withColumnRenamed("no", to)
 
-def unseen_scores(prefs: DataFrame, edges: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Summed scores of the candidates a user has no preference row for.
 
-    Every item also gets an edge to itself marked ``seen``, so a user's own rows
-    (of any value) flag the items to exclude within the same aggregate.
-    Preferences are partitioned by user, into more parts the more rows the join
-    makes. Users with more than ``block_rows`` rows are split by a hash of the
-    item and finish with a shuffle of their partial sums; items with many rows
-    on both sides are split as in :func:`grid_join`.
+def block_grid(held: int, edges: int, made: int, least: int, rows_per_task: int = ROWS_PER_TASK, edges_per_task: int = EDGES_PER_TASK) -> tuple[int, int]:
+    """How many blocks of users and of candidates to cut the product into.
+
+    A preference row is copied to every block of candidates and an edge to
+    every block of users. Of all grids with enough tasks, the one that copies fewest rows is taken.
     """
-    spark = prefs.sparkSession
-    edges = materialize(edges.select("item_id", "neighbor_id", "similarity"), "item-edges")
-    p = prefs.select("user_id", "item_id", "pref")
-    own = edges.select("item_id").distinct().select(
-        "item_id", F.col("item_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity"), F.lit(1).alias("seen")
-    )
-    marked = edges.withColumn("seen", F.lit(0)).unionByName(own)
-    held, targets, on = split_sides(p, marked, ["item_id"], ["user_id"], ["neighbor_id"], block_rows)
-    targets = materialize(targets, "scoring-edges")
-
-    degrees = edges.groupBy("item_id").agg(F.count(F.lit(1)).alias("_edges"))
-    made = p.groupBy("item_id").agg(F.count(F.lit(1)).alias("_rows")).join(degrees, "item_id")
-    rows = made.agg(F.sum(F.col("_rows") * F.col("_edges"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
-
-    active = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > block_rows)
-    active = materialize(active, "active-users")
-    normal = held.join(active.select("user_id"), "user_id", "left_anti").repartition(parts, "user_id")
-    heavy = (
-        held.join(active, "user_id")
-        .withColumn("_salt", F.pmod(F.xxhash64("item_id"), F.ceil(F.col("_rows") / F.lit(block_rows))))
-        .repartition(parts, "user_id", "_salt")
-        .drop("_rows", "_salt")
+    tasks = max(least, made // rows_per_task + 1)
+    candidates = max(round(math.sqrt(tasks * edges / max(held, 1))), edges // edges_per_task + 1)
+    candidates = min(candidates, max(tasks, edges // edges_per_task + 1))
+    return -(-tasks // candidates), candidates
+
+
+def top_unseen(prefs: DataFrame, edges: DataFrame, n: int, min_score: float | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each user's ``n`` best candidates without a preference row: user_id, item_id, score, rank.
+
+    Users and candidates are cut into blocks by a hash, and one task joins, sums and ranks
+    each pair of blocks; only its best rows per user leave it. A user
+    meets each edge of a block once at most, and an item's users and
+    edges spread over all blocks, so neither a very active user nor a
+    headline article needs a path of its own. Every item also gets an edge to itself
+    without similarity, by which a user's own rows (of any value) mark the items to leave out.
+    Ids are numbered first: short keys of fixed size are far cheaper to sum by.
+    """
+    ids = _numbered(edges.select("item_id").union(edges.select("neighbor_id")), "scored-items")
+    users = _numbered(prefs.select("user_id"), "scored-users")
+    links = _as_numbers(_as_numbers(edges.select("item_id", "neighbor_id", "similarity"), ids, "item_id", "item"), ids, "neighbor_id", "candidate")
+    own = ids.select(F.lit(None).cast("double").alias("similarity"), F.col("no").alias("item"), F.col("no").alias("candidate"))
+    links = materialize(links.unionByName(own), "scoring-edges")
+    pref = F.sum(F.when(is_finite(F.col("pref")), F.col("pref"))).alias("pref")
+    held = _as_numbers(_as_numbers(prefs.select("user_id", "item_id", "pref"), ids, "item_id", "item"), users, "user_id", "user")
+    held = materialize(held.groupBy("user", "item").agg(pref), "held-items")
+
+    degrees = links.groupBy("item").agg(F.count(F.lit(1)).alias("_edges"))
+    made = held.groupBy("item").agg(F.count(F.lit(1)).alias("_rows")).join(degrees, "item").agg(F.sum(F.col("_rows") * F.col("_edges"))).first()[0]
+    least = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_user, by_candidate = block_grid(held.count(), links.count(), made or 0, least, rows_per_task)
+    block = lambda user, candidate: (user * by_candidate + candidate).cast("int")
+    part = lambda c, blocks: F.pmod(F.xxhash64(c), F.lit(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = held.withColumn("_c", every(by_candidate)).withColumn("_block", block(part("user", by_user), F.col("_c"))).drop("_c")
+    right = links.withColumn("_u", every(by_user)).withColumn("_block", block(F.col("_u"), part("candidate", by_candidate))).drop("_u")
+    left, right = (x.repartitionById(by_user * by_candidate, "_block") for x in (left, right))
+    sums = left.join(right.hint("shuffle_hash"), ["_block", "item"]).groupBy("_block", "user", "candidate").agg(
+        F.sum(F.col("pref") * F.col("similarity")).alias("score"), F.max(F.col("similarity").isNull()).alias("_seen")
     )
-    return _scores_by_user(normal.join(targets, on)).unionByName(_scores_by_user(heavy.join(targets, on)))
+    scores = sums.where(F.col("score").isNotNull() & ~F.col("_seen")).select(F.col("user").alias("user_id"), F.col("candidate").alias("item_id"), "score")
+    top = top_n_per_user(min_score_filter(scores, min_score), n)
+    named = top.join(users.toDF("_user", "user_id"), "user_id").drop("user_id").join(ids.toDF("_item", "item_id"), "item_id")
+    return named.select(F.col("_user").alias("user_id"), F.col("_item").alias("item_id"), "score", "rank")
 
 
 def scored_candidates(
@@ -242,7 +255,7 @@ def recommend(
     top_n: int = 20,
     neighbors: int | None = None,
     min_score: float | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Top ``top_n`` unseen items per user: user_id, item_id, score, rank.
 
@@ -256,4 +269,4 @@ def recommend(
     edges = finite_edges(symmetrize(sims))
     if neighbors is not None:
         edges = top_k_neighbors(edges, neighbors).drop("rank")
-    return top_n_per_user(min_score_filter(unseen_scores(prefs, edges, block_rows), min_score), top_n)
+    return top_unseen(prefs, edges, top_n, min_score, rows_per_task)

@@ -10,7 +10,7 @@ instead of joining the large pair table back to the items twice.
 
 Cosine (Sarwar et al., WWW 2001) uses norms over all users of an item:
 
-    cos(a, b) = sum_u p(u,a) p(u,b) / sqrt(sum_u p(u,a)^2 * sum_u p(u,b)^2)
+    cos(a, b) = sum_u p(u,a) p(u,b) / (sqrt(sum_u p(u,a)^2) * sqrt(sum_u p(u,b)^2))
 """
 
 from __future__ import annotations
@@ -107,6 +107,11 @@ def _with_item_stats(pairs: DataFrame, stats: DataFrame, by: Sequence[str]) -> D
     return pairs.join(sa, [*by, "item_a"]).join(sb, [*by, "item_b"])
 
 
+def _cosine(dot: str, norm2_a: str, norm2_b: str) -> F.Column:
+    """Cosine from a dot product and squared norms; the norms' own product could leave the range of a double."""
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(dot) / (F.sqrt(norm2_a) * F.sqrt(norm2_b))))
+
+
 def cosine_similarity(
     prefs: DataFrame, by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
@@ -122,7 +127,7 @@ def cosine_similarity(
         *by,
         "item_a",
         "item_b",
-        (F.col("dot") / F.sqrt(F.col("norm2_a") * F.col("norm2_b"))).alias("similarity"),
+        _cosine("dot", "norm2_a", "norm2_b").alias("similarity"),
     )
 
 
@@ -177,7 +182,7 @@ def pair_measures(
     )
     x = _with_item_stats(pairs, _item_stats(p.withColumn("pref", F.col("centred")), by), by)
     norms = F.sqrt("norm2_a") * F.sqrt("norm2_b")
-    cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("dot") / norms))
+    cosine = _cosine("dot", "norm2_a", "norm2_b")
     return x.select(
         *by,
         "item_a",
@@ -268,6 +273,6 @@ def approx_cosine_similarity(
         F.sum(F.col("px") * F.col("py")).alias("dot"), F.max("n2a").alias("n2a"), F.max("n2b").alias("n2b")
     )
     sims = dots.select(
-        "item_a", "item_b", (F.col("dot") / F.sqrt(F.col("n2a") * F.col("n2b"))).alias("similarity")
+        "item_a", "item_b", _cosine("dot", "n2a", "n2b").alias("similarity")
     )
     return sims.where(F.col("similarity") >= min_similarity)

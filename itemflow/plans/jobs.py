@@ -96,8 +96,9 @@ def recommendation_job(
 # -- stores --------------------------------------------------------------------
 
 
-def _days(first: str, last: str) -> list[str]:
-    d0 = date(int(first[:4]), int(first[4:6]), int(first[6:]))
+def day_range(first: str, last: str, add_days: int = 0) -> list[str]:
+    """All days (yyyyMMdd) from ``first``, moved by some days, to ``last``."""
+    d0 = date(int(first[:4]), int(first[4:6]), int(first[6:])) + timedelta(days=add_days)
     d1 = date(int(last[:4]), int(last[4:6]), int(last[6:]))
     return [(d0 + timedelta(days=i)).strftime("%Y%m%d") for i in range((d1 - d0).days + 1)]
 
@@ -149,13 +150,13 @@ def daily_read_counts(log: DataFrame, days: Sequence[str]) -> DataFrame:
 
 
 def merge_days(log: DataFrame, store: str, days: Sequence[str]) -> None:
-    """Merge the counts of ``days`` into the store, one day after the other.
+    """Merge the counts of ``days`` into the store in one pass over the log.
 
-    Each day is complete once its write has ended, and replaces what the store
-    held for it. Rerunning a day therefore never double counts.
+    The days replace what the store held for them once the write has ended.
+    Rerunning a day therefore never double counts.
     """
-    for day in sorted(days):
-        add_days(daily_read_counts(log, [day]), store, [day])
+    if days:
+        add_days(daily_read_counts(log, days), store, days)
 
 
 def merged_days(spark: SparkSession, store: str) -> set[str]:
@@ -178,11 +179,11 @@ def stored_preferences(spark: SparkSession, store: str) -> DataFrame:
 def preference_upsert_run(log: DataFrame, store: str, first_day: str, last_day: str) -> DataFrame:
     """Merge every day from ``first_day`` to ``last_day`` not yet in the store.
 
-    A restart resumes at the first unmerged day.
+    After a failure, the next run merges the days that are still missing.
     """
     spark = log.sparkSession
     done = merged_days(spark, store)
-    merge_days(log, store, [d for d in _days(first_day, last_day) if d not in done])
+    merge_days(log, store, [d for d in day_range(first_day, last_day) if d not in done])
     return stored_preferences(spark, store)
 
 
@@ -228,7 +229,7 @@ SNAPSHOT_SCHEMA = "item_a STRING, item_b STRING, similarity DOUBLE, day STRING,
 
 def write_snapshots(snapshots: DataFrame, path: str, first_day: str, last_day: str) -> None:
     """Write the snapshots of some days; a rerun replaces those days only, also where a day is now empty."""
-    add_days(snapshots, path, _days(first_day, last_day))
+    add_days(snapshots, path, day_range(first_day, last_day))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

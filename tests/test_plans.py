@@ -39,8 +39,9 @@ def test_scan_prunes_columns(spark, small_dir):
 
 def test_scoring_sums_where_contributions_are_made(spark, small_dir):
     p = plan(recommender.recommend_unpruned(spark, small_dir))
-    assert "BroadcastHashJoin" in p and "REPARTITION_BY_NUM" in p
     lines = p.splitlines()
-    final = next(i for i, l in enumerate(lines) if "HashAggregate" in l and "neighbor_id" in l and "partial_" not in l)
-    partial = next(i for i, l in enumerate(lines) if "HashAggregate" in l and "partial_sum" in l)
-    assert final < partial and not any("Exchange" in l for l in lines[final:partial])
+    final = next(i for i, l in enumerate(lines) if "HashAggregate" in l and "candidate" in l and "partial_" not in l)
+    join = next(i for i, l in enumerate(lines) if "ShuffledHashJoin" in l)
+    assert final < join and not any("Exchange" in l for l in lines[final:join])
+    # Of each side, only the copies for the blocks are shuffled.
+    assert sum("REPARTITION_BY_NUM" in l for l in lines[join:]) == sum("Exchange hash" in l for l in lines[join:]) + 2 == 2

@@ -54,6 +54,6 @@ def test_similarity_independent_of_blocks(spark, rows):
 def test_scoring_independent_of_blocks(spark, rows):
     p = frame(spark, rows)
     s = sim.cosine_similarity(p)
-    a = sorted(map(tuple, rec.recommend(p, s, 3, block_rows=1).collect()))
-    b = sorted(map(tuple, rec.recommend(p, s, 3, block_rows=1000).collect()))
+    a = sorted(map(tuple, rec.recommend(p, s, 3, rows_per_task=1).collect()))
+    b = sorted(map(tuple, rec.recommend(p, s, 3, rows_per_task=1000).collect()))
     assert [x[:2] + (round(x[2], 9), x[3]) for x in a] == [x[:2] + (round(x[2], 9), x[3]) for x in b]

@@ -38,6 +38,12 @@ def test_cosine(prefs):
     assert got == {("A", "B"): 0.48, ("A", "C"): 0.64, ("B", "C"): 0.36, ("B", "D"): 0.48, ("C", "D"): 0.48}
 
 
+@pytest.mark.parametrize("size", [1e-90, 1.0, 1e90])
+def test_cosine_of_very_small_and_large_preferences(spark, size):
+    p = spark.createDataFrame([("u", "A", size), ("u", "B", size)], "user_id string, item_id string, pref double")
+    assert [r.similarity for r in sim.cosine_similarity(p).collect()] == [1.0]
+
+
 @pytest.mark.parametrize("block_rows", [1, 2, 1000])
 def test_cosine_independent_of_skew_blocks(prefs, block_rows):
     got = {(r.item_a, r.item_b): round(r.similarity, 9) for r in sim.cosine_similarity(prefs, block_rows=block_rows).collect()}
@@ -104,10 +110,10 @@ def broadcast_threshold(spark, request):
     spark.conf.set(name, before)
 
 
-@pytest.mark.parametrize("block_rows", [1, 2, 1000])
-def test_scoring_independent_of_blocks_and_join(prefs, broadcast_threshold, block_rows):
+@pytest.mark.parametrize("rows_per_task", [1, 5, 1000])
+def test_scoring_independent_of_blocks_and_join(prefs, broadcast_threshold, rows_per_task):
     s = sim.cosine_similarity(prefs)
-    got = recs(rec.recommend(prefs, s, 20, block_rows=block_rows))
+    got = recs(rec.recommend(prefs, s, 20, rows_per_task=rows_per_task))
     assert got == {
         ("u1", "C"): (3.36, 1), ("u1", "D"): (1.92, 2), ("u2", "B"): (3.36, 1), ("u2", "D"): (1.92, 2),
         ("u3", "A"): (3.36, 1), ("u4", "B"): (1.44, 1), ("u4", "C"): (1.44, 2)}
