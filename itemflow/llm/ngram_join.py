@@ -8,8 +8,10 @@ is compared once, and a path is left as soon as the n-grams that remain can't
 reach the required overlap.
 
 Within a group of copies all pairs need not be compared: each n-gram's sets are
-compared with its smallest one first, and afterwards only sets that are still in
-different groups.
+compared with one of them first, in turns with another one, and afterwards only sets that
+are still in different groups.
+
+Tables that grow with the corpus are joined by sorting at every size, so that a small run shows what a large one costs.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +77,20 @@ def _signatures(size: int, percent: int, late: np.ndarray):
 
 
 def _whole_sets(size: int, late: np.ndarray):
+    """Each text's set once for every comparison that asks for it."""
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
                 # Big-endian, so that bytes sort as the codes do.
-                sets = [s.astype(">u8").tobytes() for s in ngram_sets(some.column(1), size, late)]
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sets, pa.binary())], names=["doc_id", "grams"])
+                sets = pa.array([s.astype(">u8").tobytes() for s in ngram_sets(some.column(1), size, late)], pa.binary())
+                asked = some.column(2)
+                row, asked = pc.list_parent_indices(asked), asked.flatten()
+                for i in range(0, len(row), 500):
+                    of = row.slice(i, 500)
+                    pivot, part = (asked.field(k).slice(i, 500) for k in ("pivot", "part"))
+                    yield pa.RecordBatch.from_arrays([pivot, part, some.column(0).take(of), sets.take(of)], names=["pivot", "part", "doc_id", "grams"])
 
     return work
 
@@ -127,7 +137,7 @@ def _promising(pairs: DataFrame, sizes: DataFrame, percent: int, part: float) ->
     need = F.ceil(percent * (n + m) / (100 + percent))
     first = lambda size: size - F.ceil(percent * size / 100) + 1
     least = F.least(first(n) - (n - need), first(m) - (m - need))
-    sized = pairs.join(sizes, "doc_id").join(sizes.select(F.col("doc_id").alias("pivot"), F.col("n").alias("m")), "pivot")
+    sized = pairs.join(sizes.hint("merge"), "doc_id").join(sizes.select(F.col("doc_id").alias("pivot"), F.col("n").alias("m")).hint("merge"), "pivot")
     return sized.filter((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (F.col("common") >= part * least)).select("pivot", "doc_id")
 
 
@@ -137,10 +147,11 @@ def _compare(pairs: DataFrame, rows: DataFrame, size: int, late: np.ndarray, per
     counts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / group).alias("parts"))
     dealt = pairs.join(counts, "pivot").select("pivot", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
     pivots = counts.select("pivot", F.col("pivot").alias("doc_id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    wanted = dealt.unionByName(pivots)
-    texts = rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = texts.mapInArrow(_whole_sets(size, late), "doc_id long, grams binary")
-    asked = wanted.join(sets, "doc_id").withColumn("other", F.col("doc_id") != F.col("pivot"))
+    wanted = dealt.unionByName(pivots).groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "part")).alias("asked"))
+    # Whole texts are moved here only, once.
+    texts = rows.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "asked")
+    sets = texts.mapInArrow(_whole_sets(size, late), "pivot long, part long, doc_id long, grams binary")
+    asked = sets.withColumn("other", F.col("doc_id") != F.col("pivot"))
     return asked.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other", "grams").select("pivot", "doc_id", "grams").mapInArrow(
         _walk(percent), "a long, b long"
     )
@@ -164,7 +175,7 @@ def frequent_ngrams(rows: DataFrame, size: int, sample: int = 4000, least: int =
     return np.sort(often.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, turns: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (smallest id reachable by links).
 
     Words are compared with A-Z in lower case. Texts are linked when their sets
@@ -179,28 +190,41 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     classes = materialize(signed.filter("n > 0").groupBy("n", "digest").agg(F.min("doc_id").alias("first")).filter("first is not null"), "ngram-classes")
 
     # Of each class of equal sets one takes part; its first n-grams lead to possible partners.
-    leaders = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leaders = signed.join(classes.select(F.col("first").alias("doc_id")).hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     heads = leaders.select("doc_id", "n", F.posexplode("head").alias("at", "gram")).select("doc_id", "gram", (F.col("n") - F.col("at")).alias("room"))
-    shared = heads.groupBy("gram").agg(F.count("*").alias("sets"), F.min("doc_id").alias("pivot")).filter("sets > 1").drop("sets")
-    met = materialize(heads.join(shared, "gram"), "ngram-meetings")
+    shared = heads.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1")
+    met = materialize(heads.join(shared.hint("merge"), "gram"), "ngram-meetings")
+    # Edited copies are more like their original than like each other; it shares its n-grams with most sets.
+    central = materialize(met.groupBy("doc_id").agg(F.sum("sets").alias("weight")), "ngram-weights")
+    met = met.drop("sets").join(central.hint("merge"), "doc_id")
     sizes = materialize(leaders.select("doc_id", "n"), "ngram-sizes")
-
-    # First each set with the smallest one at its n-grams, where enough n-grams name the same one.
-    first = _promising(met.filter("doc_id <> pivot").groupBy("pivot", "doc_id").agg(F.count("*").alias("common")), sizes, percent, 0.5)
-    links = materialize(_compare(first, rows, size, late, percent), "ngram-links")
-    roots = materialize(connected_components(links), "ngram-roots")
+    roots = rows.sparkSession.createDataFrame([], "node long, root long")
+    for turn in range(turns + 1):
+        # Each n-gram that several groups hold, with the sets that hold it.
+        grouped = met.join(roots.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select("gram", "doc_id", "room", "weight", F.coalesce("root", "doc_id").alias("root"))
+        # All grams name their pivot by the same order, so that similar sets find the same one at most of theirs.
+        order = F.xxhash64("doc_id", F.lit(turn)) if turn % 2 else -F.col("weight")
+        first = F.min(F.struct(order, "doc_id", "root")).alias("first")
+        mixed = grouped.groupBy("gram").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), first).filter("lo < hi")
+        mixed = mixed.select("gram", F.col("first.doc_id").alias("pivot"), F.col("first.root").alias("of"))
+        open_ = materialize(grouped.join(mixed.hint("merge"), "gram"), "ngram-open")
+        if turn == turns:
+            break
+        # Each set is compared with the pivot that most of its n-grams name.
+        named = open_.filter("root <> of").groupBy("pivot", "doc_id").agg(F.count("*").alias("common"))
+        named = named.groupBy("doc_id").agg(F.max(F.struct("common", "pivot")).alias("most")).select("doc_id", "most.*")
+        links = materialize(_compare(_promising(named, sizes, percent, 0.0), rows, size, late, percent), "ngram-links")
+        roots = materialize(connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)), "ngram-roots")
 
     # Then, across groups, all sets that have as many first n-grams in common as similar sets must have.
-    grouped = met.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("gram", "doc_id", "room", F.coalesce("root", "doc_id").alias("root"))
-    mixed = grouped.groupBy("gram").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("gram")
-    left = materialize(grouped.join(mixed, "gram", "left_semi").join(sizes, "doc_id"), "ngram-open")
+    left = open_.select("gram", "doc_id", "room", "root").join(sizes.hint("merge"), "doc_id")
     x, y = (left.select("gram", *[F.col(c).alias(c + k) for c in ("doc_id", "n", "room", "root")]) for k in "xy")
     # Where the first n-gram in common stands, all others must still fit behind it in both sets.
     enough = F.least("roomx", "roomy") >= F.ceil(percent * (F.col("nx") + F.col("ny")) / (100 + percent))
-    crossing = x.join(y, "gram").filter((F.col("doc_idx") < F.col("doc_idy")) & (F.col("rootx") != F.col("rooty")) & enough)
+    crossing = x.join(y.hint("merge"), "gram").filter((F.col("doc_idx") < F.col("doc_idy")) & (F.col("rootx") != F.col("rooty")) & enough)
     pairs = materialize(crossing.select(F.col("doc_idx").alias("pivot"), F.col("doc_idy").alias("doc_id")).distinct(), "ngram-crossing")
     head = leaders.select("doc_id", "head")
-    both = pairs.join(head, "doc_id").join(head.select(F.col("doc_id").alias("pivot"), F.col("head").alias("other")), "pivot")
+    both = pairs.join(head.hint("merge"), "doc_id").join(head.select(F.col("doc_id").alias("pivot"), F.col("head").alias("other")).hint("merge"), "pivot")
     pairs = both.select("pivot", "doc_id", F.size(F.array_intersect("head", "other")).alias("common"))
     again = materialize(_compare(_promising(pairs, sizes, percent, 1.0), rows, size, late, percent), "ngram-links")
     joined = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(again))

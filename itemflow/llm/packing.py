@@ -52,7 +52,8 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         known = self._words
-        stopped = [w for w in words if w[-1] in self._STOPS and w[:-1].isalpha()]
+        # A letter may get a mark in lower case (as İ does), which would go with the stop.
+        stopped = [w for w in words if w[-1] in self._STOPS and w[:-1].isalpha() and w[:-1].lower().isalpha()]
         letters = list({w for w in words if w.isalpha()} | {w[:-1] for w in stopped if w[:-1] not in known})
         for i in range(0, len(letters), 5000):
             some = letters[i : i + 5000]

@@ -16,38 +16,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.hashing import text_bytes, word_hashes, words
-from itemflow.llm.repeats import Windows, joined, keyed_texts, repeated_spans
+from itemflow.llm.hashing import runs, text_bytes, word_hashes, words
+from itemflow.llm.repeats import Windows, joined, keyed_texts, repeated_spans, spans_hash
 
 
-def _as_characters(texts: pa.Array) -> list[str]:
-    """Each text with one character per word, from the planes above the basic one."""
-    out = []
-    for i in range(len(texts)):
-        data, offsets = text_bytes(texts.slice(i, 1))
-        starts, ends, _ = words(data, offsets)
-        out.append((word_hashes(data, starts, ends) % np.uint64(1 << 20) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le"))
+def _word_codes(texts: pa.Array) -> list[np.ndarray]:
+    """A 64-bit code for every word of each text."""
+    data, offsets = text_bytes(texts)
+    out: list[np.ndarray] = []
+    for a, b in runs(offsets, 1 << 20):
+        part = data[offsets[a] : offsets[b]]
+        starts, ends, begin = words(part, offsets[a : b + 1] - offsets[a])
+        out += np.split(word_hashes(part, starts, ends), begin[1:-1])
     return out
 
 
-def _locate(table: pa.Table) -> pa.Table:
-    """Remove the passages of one shard from its documents."""
+def _as_characters(codes: np.ndarray) -> str:
+    """One character per word, from the planes above the basic one."""
+    return (codes % np.uint64(1 << 20) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _locate(docs: pa.Table, passages: pa.Table) -> pa.Table:
+    """Remove the passages of one shard from its documents.
+
+    Different words can share a character, so what the automaton finds is checked by the words' codes.
+    """
     import ahocorasick
 
-    table = table.combine_chunks()
-    ids, spans = table.column("doc_id").to_pylist(), table.column("spans").to_pylist()
-    texts = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
+    texts = docs.column("text").combine_chunks() if docs.num_rows else pa.array([], pa.string())
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-    coded = _as_characters(texts)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for line, listed in zip(coded, spans):
-        for s in listed or []:
+    codes = _word_codes(texts)
+    automaton, known = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), [np.zeros(0, np.uint64)]
+    place = {row: i for i, row in enumerate(docs.column("row").to_pylist())}
+    for row, spans in zip(passages.column("of_row").to_pylist(), passages.column("spans").to_pylist()):
+        units = codes[place[row]]
+        line = _as_characters(units)
+        for s in spans:
             automaton.add_word(line[s["start"] : s["end"]])
+        known.append(spans_hash(units, *(np.array([s[k] for s in spans]) for k in ("start", "end"))))
     automaton.make_automaton()
+    known = np.unique(np.concatenate(known))
     rows = []
-    for doc_id, text, line in zip(ids, texts.to_pylist(), coded):
-        found = [{"start": end + 1 - n, "end": end + 1} for end, n in automaton.iter(line)] if len(automaton) else []
-        cuts, parts, at, kept = joined(found), text.encode().split(), 0, []
+    for doc_id, text, units in zip(docs.column("doc_id").to_pylist(), texts.to_pylist(), codes):
+        found = np.array([(end + 1 - n, end + 1) for end, n in automaton.iter(_as_characters(units))] if len(automaton) else [], np.int64).reshape(-1, 2)
+        if len(found):
+            found = found[np.isin(spans_hash(units, found[:, 0], found[:, 1]), known)]
+        cuts, parts, at, kept = joined([{"start": a, "end": b} for a, b in found.tolist()]), text.encode().split(), 0, []
         for a, b in cuts:
             kept += parts[at:a]
             at = b
@@ -69,8 +83,10 @@ def repeated_phrases(docs: DataFrame, length: int = 35, shard_bytes: int = 6_000
     """
     rows = keyed_texts(docs, id_col, text_col)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("row", F.lit(11)), F.lit(total // shard_bytes + 1))
-    spans = repeated_spans(rows.select("row", "text"), Windows(length, gram=max(1, length // 4), slice_=min(8, length), by_word=True), once_in=shard)
-    return rows.join(spans, "row", "left").select("row", "doc_id", "text", "spans").groupBy(shard.alias("shard")).applyInArrow(
+    shard = lambda row: F.pmod(F.xxhash64(row, F.lit(11)), F.lit(total // shard_bytes + 1))
+    spans = repeated_spans(rows.select("row", "text"), Windows(length, gram=max(1, length // 4), slice_=min(8, length), by_word=True), once_in=shard("row"))
+    spans = spans.select(F.col("row").alias("of_row"), "spans")
+    # Each text travels to its shard once, and the passages found in it follow.
+    return rows.select("row", "doc_id", "text").groupBy(shard("row").alias("shard")).cogroup(spans.groupBy(shard("of_row").alias("of_shard"))).applyInArrow(
         _locate, "doc_id long, n_words long, n_removed long, kept_sha256 string, cuts array<long>"
     )

@@ -63,7 +63,7 @@ def test_packing_holds_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
 
-    odd = [None, "", "It's İstanbul ... a\x1cb <|endoftext|> \x85 x", "word, " * 3000]
+    odd = [None, "", "TÜRKİYE TARİHİ. EVİ, İ.", "It's İstanbul ... a\x1cb <|endoftext|> \x85 x", "word, " * 3000]
     docs = some_docs(spark).unionByName(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"), True).coalesce(1)
     pieces = packing.pack_documents(docs, path, run_tokens=20_000).toPandas()
     plain = Tokenizer.from_file(path)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from itemflow.llm import exact_dedup, ngram_join, phrase_dedup, suffix_dedup
@@ -112,3 +113,30 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (exact_dedup.exact_duplicates, suffix_dedup.repeated_substrings, phrase_dedup.repeated_phrases, ngram_join.near_duplicates):
         assert found(none).count() == 0
+
+
+def test_words_that_share_a_character_are_told_apart(spark):
+    # w269 and w1763 are made-up words that stand as the same character in the automaton.
+    codes = [phrase_dedup._word_codes(pa.array([w]))[0] for w in ("w269", "w1763")]
+    assert phrase_dedup._as_characters(codes[0]) == phrase_dedup._as_characters(codes[1]) and codes[0] != codes[1]
+    line = [f"word{i}" for i in range(70)]
+    texts = [" ".join(line), " ".join(line[:35]), " ".join(line[:17] + ["w269"] + line[18:35]), " ".join(line[:17] + ["w1763"] + line[18:35])]
+    texts.append(texts[2])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in phrase_dedup.repeated_phrases(docs).collect()}
+    assert got == {0: 35, 1: 35, 2: 35, 3: 0, 4: 35}
+
+
+def test_edited_copies_of_a_text_without_the_smallest_id(spark):
+    """Copies are each like their original, and few are like each other."""
+    r = random.Random(5)
+    words = [f"t{i}" for i in range(300)]
+    texts = {500: words}
+    for i in range(120):
+        copy = list(words)
+        for at in r.sample(range(300), 4):
+            copy[at] = f"x{r.random()}"
+        texts[i] = copy
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    got = {row.component_id for row in ngram_join.near_duplicates(docs).collect()}
+    assert got == {0}
