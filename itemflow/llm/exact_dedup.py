@@ -62,9 +62,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Of rows repeated with id and text, one stays.
     """
-    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(
-        F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha")
-    ).distinct()
-    marked = docs.withColumn("__sha", F.sha2(text_of(text_col), 256))
-    found = marked.join(kept, marked["__sha"].eqNullSafe(kept["__sha"]) & marked[id_col].eqNullSafe(kept["__id"]), "left_semi")
-    return found.dropDuplicates([id_col, "__sha"]).drop("__sha")
+    row = lambda digest, id_: F.concat(digest, F.coalesce(F.concat(F.lit(" "), id_.cast("string")), F.lit("")))
+    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(row(F.col("text_sha256"), F.col("doc_id")).alias("__row")).distinct()
+    marked = docs.withColumn("__row", row(F.sha2(text_of(text_col), 256), F.col(id_col)))
+    # The join and what follows it need the rows by the same key, so each text moves once.
+    return marked.join(kept.hint("merge"), "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.llm.common import count_words, text_of
+from itemflow.llm.hashing import text_bytes, words
 from itemflow.workspace import materialize
 
 SHARD_SLOTS = 65536
@@ -179,39 +180,59 @@ def mix_sources(
     )
 
 
-def _rebuild(schema: pa.Schema, text_col: str):
+def _rebuild(columns: list[str], text_col: str, most_bytes: int = 8_000_000):
     """Write each document once per pass, with the words that the pass takes."""
-    import re
 
-    word = re.compile(r"[^\x20\x09-\x0D]+")
+    def runs(pieces: list[tuple[int, int, int]], turn: int) -> list[list[int]]:
+        out: list[list[int]] = []
+        for start, words, uses in pieces:
+            if uses >= turn:
+                if out and out[-1][1] == start:
+                    out[-1][1] += words
+                else:
+                    out.append([start, start + words])
+        return out
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, pieces = batch.column(text_col).to_pylist(), batch.column("__pieces").to_pylist()
-            rows, out = [], []
-            for i, (text, taken) in enumerate(zip(texts, pieces)):
-                taken = sorted((p["start"], p["words"], p["uses"]) for p in taken)
-                size = taken[-1][0] + taken[-1][1] if taken else 0
-                ends = None
-                for turn in range(1, max((u for *_, u in taken), default=0) + 1):
-                    runs: list[list[int]] = []
-                    for start, words, uses in taken:
-                        if uses >= turn:
-                            if runs and runs[-1][1] == start:
-                                runs[-1][1] += words
-                            else:
-                                runs.append([start, start + words])
-                    ends = ends or [m.span() for m in word.finditer(text)]
-                    whole = runs == [[0, size]] and size == len(ends)
+            rows, out, held = [], [], 0
+
+            def written() -> pa.RecordBatch:
+                kept = batch.take(pa.array(rows, pa.int64()))
+                made = [pa.array(out, kept.schema.field(n).type) if n == text_col else kept.column(n) for n in columns]
+                return pa.RecordBatch.from_arrays(made, names=columns)
+
+            for i in range(batch.num_rows):
+                data, offsets = text_bytes(batch.column(text_col).slice(i, 1))
+                starts, ends, _ = words(data, offsets)
+                pieces = sorted((p["start"], p["words"], p["uses"]) for p in batch.column("__pieces")[i].as_py())
+                for turn in range(1, max((u for *_, u in pieces), default=0) + 1):
+                    taken = runs(pieces, turn)
+                    parts = [data] if taken == [[0, len(starts)]] else [data[starts[a] : ends[b - 1]] for a, b in taken]
+                    out.append("\n".join(p.tobytes().decode() for p in parts))
                     rows.append(i)
-                    out.append(text if whole else "\n".join(text[ends[a][0] : ends[b - 1][1]] for a, b in runs))
-            kept = batch.take(pa.array(rows, pa.int64()))
-            columns = [pa.array(out, kept.schema.field(n).type) if n == text_col else kept.column(n) for n in schema]
-            yield pa.RecordBatch.from_arrays(columns, names=list(schema))
+                    held += len(data)
+                    # A batch of long texts, each written several times, would not fit otherwise.
+                    if held > most_bytes:
+                        yield written()
+                        rows, out, held = [], [], 0
+            if rows:
+                yield written()
 
     return rebuild
 
 
+def _keyed(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with a ``__key`` of its own for each row: the id where all ids are there and differ.
+
+    Otherwise the rows are numbered and written, so that every later reading finds the same numbers.
+    """
+    count, ids = docs.agg(F.count("*"), F.count_distinct(id_col)).first()
+    if count == ids:
+        return docs.withColumn("__key", F.col(id_col))
+    return materialize(docs.withColumn("__key", F.monotonically_increasing_id()), "mix-texts")
+
+
 def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
@@ -221,12 +242,8 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     that repeat one, are documents like any other.
     """
     options = {"weights": (5, 2, 1), "max_repeats": 3, "block_words": 128, "seed": 7, "source_col": "source"} | options
-    # A key for each row: its id, the text's digest where that is null, and a number if others have the same.
-    # Rows that could swap numbers from one reading to the next are equal in all that the mix looks at.
-    digest = F.sha2(text_of(text_col), 256)
-    unnamed = F.when(F.col(id_col).isNull(), digest)
-    nth = F.row_number().over(Window.partitionBy(id_col, unnamed).orderBy(digest, options["source_col"]))
-    keyed = docs.withColumn("__nth", nth).withColumn("__key", F.struct(F.col(id_col).alias("id"), unnamed.alias("text"), F.when(F.col("__nth") > 1, F.col("__nth")).alias("nth")))
+    keyed = _keyed(docs, id_col)
     _, pieces = _mix(keyed, id_col="__key", text_col=text_col, **options)
     lists = pieces.groupBy(F.col("doc_id").alias("__key")).agg(F.collect_list(F.struct("start", "words", "uses")).alias("__pieces"))
-    return keyed.join(lists, "__key").select(*docs.columns, "__pieces").mapInArrow(_rebuild(docs.columns, text_col), docs.schema)
+    # Each text moves once, to its pieces.
+    return keyed.join(lists.hint("merge"), "__key").select(*docs.columns, "__pieces").mapInArrow(_rebuild(docs.columns, text_col), docs.schema)

@@ -4,7 +4,8 @@ The urls that rules decide are the labelled ones. Each host's paths form a tree
 segments. Level by level, segments that vary like ids become one branch, labelled
 branches whose shares of blocked urls do not differ are merged, and so are the
 branches without labels, apart from the others. What remains are the host's
-templates. A template is rejected when its smoothed share of blocked urls is high.
+templates. Each is judged once, by its own host's labels: it is rejected when its
+smoothed share of blocked urls is high. Templates and hosts without labels are allowed.
 """
 
 from __future__ import annotations
@@ -63,20 +64,17 @@ def learn_templates(urls: DataFrame, depth: int = 4, z_limit: float = 2.0, prior
     apart if its share of blocked urls lies ``z_limit`` standard errors from that
     of its siblings' labelled urls; the other labelled ones are merged into
     ``#alike``. Branches without labels are merged into ``#unlabelled``, so that
-    their siblings' labels don't decide for them. No path holds a ``#``. Segments
-    below ``depth`` are merged into ``**``. Shares are smoothed by
-    ``prior_weight`` urls: a host's template towards the same path shape on all
-    hosts, and that towards 0, since rules pick their urls and say nothing about
-    the rest. What no label speaks about has the share 0.
+    their siblings' labels don't decide for them. No path holds a ``#``. From level
+    ``depth`` on, all that is left of a path is one branch. A template's share is
+    smoothed towards its host's by ``prior_weight`` urls; it is 0 without labels.
     """
     counted = urls.groupBy("host", "path").agg(
         F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
     )
     tree = counted.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.lit(""))
     for level in range(depth):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level))).withColumn(
-            "branch", F.when(F.col("segment").isNull(), F.lit("")).when(_variable(F.col("segment")), F.lit("*")).otherwise(F.col("segment"))
-        )
+        here = F.slice("segments", level + 1, 1 if level < depth - 1 else 1 << 30)
+        tree = tree.withColumn("branch", F.concat_ws("/", F.transform(here, lambda s: F.when(_variable(s), F.lit("*")).otherwise(s))))
         sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
         branches = tree.groupBy("host", "template", "branch").agg(*sums)
         parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "blocked")])
@@ -94,22 +92,21 @@ def learn_templates(urls: DataFrame, depth: int = 4, z_limit: float = 2.0, prior
         )
         steps = branches.join(parents, ["host", "template"]).select("host", "template", "branch", step.alias("step"))
         # Written once per level: the next level reads the table twice.
-        tree = materialize(tree.join(steps, ["host", "template", "branch"]).withColumn("template", F.concat("template", "step")).drop("step", "branch", "segment"), "url-tree")
-    tree = tree.withColumn("template", F.when(F.size("segments") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
-    shape = F.concat_ws("/", F.transform("segments", lambda s: F.when(_variable(s), F.lit("*")).otherwise(s)))
-    tree = tree.withColumn("shape", shape)
-    shapes = tree.groupBy("shape").agg(F.sum("labelled").alias("shape_labelled"), F.sum("blocked").alias("shape_blocked"))
-    templates = tree.groupBy("host", "template").agg(F.sum("labelled").alias("t_labelled"), F.sum("blocked").alias("t_blocked"))
-    scored = tree.join(shapes, "shape").join(templates, ["host", "template"])
-    wide = F.col("shape_blocked") / (F.col("shape_labelled") + prior_weight)
-    return scored.select("host", "path", "template", ((F.col("t_blocked") + prior_weight * wide) / (F.col("t_labelled") + prior_weight)).alias("blocked_share"))
+        tree = materialize(tree.join(steps, ["host", "template", "branch"]).withColumn("template", F.concat("template", "step")).drop("step", "branch"), "url-tree")
+    labels = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
+    templates = tree.groupBy("host", "template").agg(*labels)
+    hosts = templates.groupBy("host").agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("usual"))
+    smoothed = (F.col("blocked") + prior_weight * F.col("usual")) / (F.col("labelled") + prior_weight)
+    judged = templates.join(hosts, "host").select("host", "template", F.when(F.col("labelled") > 0, smoothed).otherwise(F.lit(0.0)).alias("blocked_share"))
+    return tree.join(judged, ["host", "template"]).select("host", "path", "template", "blocked_share")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", reject_share: float = 0.5, **options) -> DataFrame:
-    """One row per page: page_id, host, path, rule, verdict, template, blocked_share.
+    """One row per page: page_id, host, path, rule, verdict, template, blocked_share, template_verdict.
 
-    The longest fitting rule decides; where none fits, the url's template is
-    blocked if its smoothed share of blocked urls is at least ``reject_share``.
+    The longest fitting rule decides; where none fits, the template's verdict does,
+    which is the same for all its urls: block if its smoothed share of blocked urls
+    is at least ``reject_share``.
     A null url, or one without ``://``, has an empty host and path and is judged
     like any other host. Repeated rows are each judged, and each counts in the
     shares. Without rules nothing is labelled and every url is allowed.
@@ -122,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     # As deep as the rules look, so that no level below them merges what they tell apart.
     options = {"depth": max([4, *(len(r.path.strip("/").split("/")) for r in rules)])} | options
     learned = learn_templates(rows.select("host", "path", (F.col("ruled") == "block").cast("int").alias("blocked")), **options)
-    learned_verdict = F.when((F.col("blocked_share") >= reject_share) & F.lit(bool(rules)), F.lit("block")).otherwise(F.lit("allow"))
-    return rows.join(learned, ["host", "path"], "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("ruled", learned_verdict).alias("verdict"), "template", "blocked_share"
+    learned_verdict = F.when(F.col("blocked_share") >= reject_share, F.lit("block")).otherwise(F.lit("allow"))
+    return rows.join(learned.withColumn("template_verdict", learned_verdict), ["host", "path"]).select(
+        "page_id", "host", "path", "rule", F.coalesce("ruled", "template_verdict").alias("verdict"), "template", "blocked_share", "template_verdict"
     )

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -137,6 +138,9 @@ def test_long_licenses(spark):
         ("Apache-2.0", apache[: apache.index("APPENDIX")]),
         ("GPL-3.0-only", texts["GPL-3.0-only"].replace("https:", "http:")),
         (None, apache.replace("perpetual", "temporary")),
+        # A clause that begins with (c) is no copyright line.
+        (None, apache.replace("(c) You must retain", "(c) You need not retain")),
+        *[(name, "\n\n".join(textwrap.fill(p, 100) for p in texts[name].split("\n\n"))) for name in ("Apache-2.0", "MPL-2.0", "GPL-3.0-only")],
     ]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(copies)], "doc_id long, text string")
     got = {r.doc_id: r.license_id for r in license_texts.find_licenses(docs).collect()}
@@ -166,5 +170,32 @@ def test_labels_do_not_decide_for_unlabelled_sections(spark):
     blocked = {r.page_id: r.n for r in judged.filter("verdict = 'block'").groupBy("page_id").agg(F.count("*").alias("n")).collect()}
     # Ids alike share their labels: /s/1... decides for all of /s/, but not for /t/.
     assert blocked == {"a.com/de": 400, "b.com/de": 40, "c.com/s": 300, "d.com/1/2/3/4/x": 90}
+    assert judged.groupBy("host", "template").agg(F.count_distinct("template_verdict").alias("n")).filter("n > 1").count() == 0
     templates = {(r.page_id, r.template) for r in judged.select("page_id", "template").distinct().collect()}
     assert {("b.com/de", "/de/*"), ("b.com/fr", "/fr/*")} <= templates and len(templates) == len(sections)
+
+
+def test_template_shares_equal_a_count_by_host(spark):
+    """Made-up hosts; what a template holds is counted again from the result's own rows."""
+    r = random.Random(4)
+    rules = [url_templates.Rule("com", "/ads/", "block"), url_templates.Rule("com", "/news/", "allow"), url_templates.Rule("com", "/a/b/c/d/e/f/x", "block")]
+    urls = [f"http://h{r.randrange(4)}.{r.choice(['com', 'net'])}/{r.choice(['ads', 'news', 'es', 'a/b/c/d/e/f', 'a/b/c/d/e/g'])}/{r.choice('xy')}/{i}" for i in range(900)]
+    judged = url_templates.judge_urls(spark.createDataFrame(list(enumerate([None, *urls])), "page_id long, url string"), rules).collect()
+    count = Counter((x.host, x.template, x.verdict) for x in judged if x.rule)
+    for x in judged:
+        block, allow = (count[x.host, x.template, v] for v in ("block", "allow"))
+        mine = [sum(n for (h, _, v), n in count.items() if h == x.host and v == w) for w in ("block", "allow")]
+        share = (block + 20 * mine[0] / sum(mine)) / (block + allow + 20) if block + allow else 0
+        assert x.blocked_share == pytest.approx(share) and x.template_verdict == ("block" if share >= 0.5 else "allow")
+        if x.rule is None:
+            assert x.verdict == x.template_verdict
+    assert {x.verdict for x in judged if x.host.endswith("net") or "/es/" in x.path or "/e/g/" in x.path} == {"allow"}
+    assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert license_texts.find_licenses(docs).count() == 0
+    assert toxicity.score_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+    assert packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+    assert mixing.mixed_documents(docs).count() == 0
