@@ -197,9 +197,27 @@ def block_grid(held: int, edges: int, made: int, least: int, rows_per_task: int
     return -(-tasks // candidates), candidates
 
 
-def top_unseen(prefs: DataFrame, edges: DataFrame, n: int, min_score: float | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def _best_of_groups(scores: DataFrame, n: int) -> DataFrame:
+    """Each user's best candidate of every group, as far as it can be among the ``n`` best.
+
+    Groups are reduced within each block first, where nothing travels; of what is
+    left there, ``n`` rows per user suffice.
+    """
+    best = F.min(F.struct((-rank_key("score")).alias("key"), "item_id", "score")).alias("best")
+    here = scores.groupBy("_block", "user_id", "group").agg(best).select("_block", "user_id", "group", "best.item_id", "best.score")
+    order = Window.partitionBy("_block", "user_id").orderBy(rank_key("score").desc(), F.asc("item_id"))
+    few = here.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= n)
+    return few.groupBy("user_id", "group").agg(best).select("user_id", "best.item_id", "best.score")
+
+
+def top_unseen(
+    prefs: DataFrame, edges: DataFrame, n: int, min_score: float | None = None, rows_per_task: int = ROWS_PER_TASK, groups: DataFrame | None = None
+) -> DataFrame:
     """Each user's ``n`` best candidates without a preference row: user_id, item_id, score, rank.
 
+    With ``groups`` (item_id, group_id; an item without a row is a group of its own)
+    a user gets at most one candidate of each group, its best.
+
     Users and candidates are cut into blocks by a hash, and one task joins, sums and ranks
     each pair of blocks; only its best rows per user leave it. A user
     meets each edge of a block once at most, and an item's users and
@@ -212,7 +230,11 @@ def top_unseen(prefs: DataFrame, edges: DataFrame, n: int, min_score: float | No
     users = _numbered(prefs.select("user_id"), "scored-users")
     links = _as_numbers(_as_numbers(edges.select("item_id", "neighbor_id", "similarity"), ids, "item_id", "item"), ids, "neighbor_id", "candidate")
     own = ids.select(F.lit(None).cast("double").alias("similarity"), F.col("no").alias("item"), F.col("no").alias("candidate"))
-    links = materialize(links.unionByName(own), "scoring-edges")
+    links = links.unionByName(own)
+    if groups is not None:
+        named = groups.select("item_id", F.xxhash64("group_id").alias("group")).join(ids, F.col("item_id") == F.col("id")).select(F.col("no").alias("candidate"), "group")
+        links = links.join(named, "candidate", "left").withColumn("group", F.coalesce("group", F.xxhash64("candidate")))
+    links = materialize(links, "scoring-edges")
     pref = F.sum(F.when(is_finite(F.col("pref")), F.col("pref"))).alias("pref")
     held = _as_numbers(_as_numbers(prefs.select("user_id", "item_id", "pref"), ids, "item_id", "item"), users, "user_id", "user")
     held = materialize(held.groupBy("user", "item").agg(pref), "held-items")
@@ -228,10 +250,13 @@ def top_unseen(prefs: DataFrame, edges: DataFrame, n: int, min_score: float | No
     right = links.withColumn("_u", every(by_user)).withColumn("_block", block(F.col("_u"), part("candidate", by_candidate))).drop("_u")
     left, right = (x.repartitionById(by_user * by_candidate, "_block") for x in (left, right))
     sums = left.join(right.hint("shuffle_hash"), ["_block", "item"]).groupBy("_block", "user", "candidate").agg(
-        F.sum(F.col("pref") * F.col("similarity")).alias("score"), F.max(F.col("similarity").isNull()).alias("_seen")
+        F.sum(F.col("pref") * F.col("similarity")).alias("score"),
+        F.max(F.col("similarity").isNull()).alias("_seen"),
+        *([] if groups is None else [F.max("group").alias("group")]),
     )
-    scores = sums.where(F.col("score").isNotNull() & ~F.col("_seen")).select(F.col("user").alias("user_id"), F.col("candidate").alias("item_id"), "score")
-    top = top_n_per_user(min_score_filter(scores, min_score), n)
+    unseen = sums.where(F.col("score").isNotNull() & ~F.col("_seen")).withColumnsRenamed({"user": "user_id", "candidate": "item_id"})
+    scores = min_score_filter(unseen, min_score)
+    top = top_n_per_user(scores if groups is None else _best_of_groups(scores, n), n)
     named = top.join(users.toDF("_user", "user_id"), "user_id").drop("user_id").join(ids.toDF("_item", "item_id"), "item_id")
     return named.select(F.col("_user").alias("user_id"), F.col("_item").alias("item_id"), "score", "rank")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itemflow.plans.jobs_sql import _MIRROR, _log_prefs
 from itemflow.plans.logs_sql import USABLE
-from itemflow.plans.recommender_sql import CANONICAL_SIMILARITY_PAIRS_SQL, COSINE
+from itemflow.plans.recommender_sql import CANONICAL_SIMILARITY_PAIRS_SQL, COSINE, PREFS, RECOMMEND_UNPRUNED_SQL, _scoring
 
 _DEVICE = "regexp_full_match(user_id, '[A-Za-z0-9_|-]+')"
 
@@ -49,3 +49,48 @@ WITH pairs AS ({CANONICAL_SIMILARITY_PAIRS_SQL}),
   totals AS (SELECT from_item_id, sum(clicks) AS total FROM clicks GROUP BY 1)
 SELECT from_item_id, item_id, similarity, coalesce(clicks, 0) AS clicks, coalesce(clicks, 0) / total AS click_share
 FROM links FULL JOIN clicks USING (from_item_id, item_id) LEFT JOIN totals USING (from_item_id)"""
+
+
+_MIDNIGHT = 1713916800  # 2024-04-24 00:00:00 UTC
+NIGHTLY_RECOMMENDATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{20240424 + i}' AS day, * FROM (WITH"
+    + _log_prefs(f"epoch_s >= {_MIDNIGHT + 86400 * (i - 7)} AND epoch_s < {_MIDNIGHT + 86400 * i}")
+    + COSINE
+    + _MIRROR
+    + _scoring("lp", "m", 20, 5000, None)
+    + ")"
+    for i in range(7)
+)
+
+_RANKED = RECOMMEND_UNPRUNED_SQL[: RECOMMEND_UNPRUNED_SQL.rindex("\nSELECT")]
+RECOMMENDATION_REASONS_SQL = (
+    _RANKED
+    + """,
+  why AS (SELECT r.user_id, r.item_id, CAST(r.rk AS INTEGER) AS rank, p.item_id AS reason_item_id,
+                 round(sum(p.pref * e.similarity), 9) AS contribution
+          FROM ranked r JOIN prefs p ON p.user_id = r.user_id JOIN fe e ON e.item_id = p.item_id AND e.neighbor_id = r.item_id
+          WHERE r.rk <= 20 AND isfinite(p.pref) GROUP BY 1, 2, 3, 4
+          QUALIFY row_number() OVER (PARTITION BY r.user_id, r.item_id ORDER BY contribution DESC, reason_item_id) = 1)
+SELECT why.*, a.title AS reason_title
+FROM why LEFT JOIN (SELECT article_id, min(title) AS title FROM articles GROUP BY 1) a ON a.article_id = reason_item_id"""
+)
+
+_ALL_SCORES = _scoring("prefs", "m", 20, None, None)
+VARIED_RECOMMENDATIONS_SQL = (
+    "WITH RECURSIVE"
+    + PREFS
+    + ",\n  src AS (SELECT * FROM prefs)"
+    + COSINE
+    + _MIRROR
+    + _ALL_SCORES[: _ALL_SCORES.rindex("\nSELECT")]
+    + """,
+  strong AS (SELECT item_id, neighbor_id FROM m WHERE round(similarity, 9) >= 0.5),
+  reach AS (SELECT item_id, neighbor_id AS other FROM strong
+            UNION SELECT r.item_id, s.neighbor_id FROM reach r JOIN strong s ON s.item_id = r.other),
+  named AS (SELECT item_id, least(item_id, min(other)) AS group_id FROM reach GROUP BY item_id),
+  grouped AS (SELECT r.user_id, r.item_id, coalesce(n.group_id, r.item_id) AS group_id, r.score
+              FROM ranked r LEFT JOIN named n USING (item_id)
+              QUALIFY row_number() OVER (PARTITION BY r.user_id, coalesce(n.group_id, r.item_id) ORDER BY round(r.score, 9) DESC, r.item_id) = 1)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank
+FROM grouped QUALIFY rank <= 20"""
+)
