@@ -1,7 +1,8 @@
 """Toxicity of whole texts by a small recurrent network.
 
 A text is read in overlapping windows of words. Each word is given by learned
-numbers for itself and for the characters it begins and ends with; a gated
+numbers for itself, for the characters it begins and ends with, and for the most
+telling character sequences anywhere in it; a gated
 recurrent network reads the window in both directions, attention pools its
 states, and the text's score is that of its worst window. Everything is numpy:
 the network is fitted on a bounded sample of labelled texts and its few hundred
@@ -22,31 +23,91 @@ from itemflow.llm.hashing import BASE, codes, mix, runs, text_bytes, word_hashes
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, ATTENTION = 8, 8
-#: Inputs of a word: itself, its first 3, 4 and 5 bytes and its last 3; each has so many numbers.
-INPUTS, DIM, ROWS = 5, 4, 1 << 18
+#: Inputs of a word: itself, its first 3, 4 and 5 bytes, its last 3, and its most telling sequence of each
+#: length in ``GRAMS``; each has so many numbers.
+GRAMS = (4, 6)
+INPUTS, DIM, ROWS = 5 + len(GRAMS), 4, 1 << 18
+#: Longer words are read in parts, such as text without spaces; sequences run across the parts.
+PART = 48
+#: Bytes of text that are read at once.
+STRETCH = 1 << 19
 
 #: Letters, digits and all non-ASCII bytes make words; case is folded for ASCII.
 _BREAKS = np.array([not (c >= 128 or chr(c).isalnum()) for c in range(256)])
 _FOLD = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
-def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of each word's inputs, and the index of each text's first word, with the end last."""
-    data = _FOLD[data]
+def _row(h: np.ndarray) -> np.ndarray:
+    return (h >> np.uint64(64 - 18)).astype(np.int32)
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of each word or part, the end of its whole word, and the index of each text's first part."""
     starts, ends, begin = words(data, offsets, _BREAKS)
-    hashes = [word_hashes(data, starts, ends)]
+    parts = -(-(ends - starts) // PART)
+    first = np.concatenate([[0], np.cumsum(parts)])
+    word = np.repeat(np.arange(len(starts)), parts)
+    at = starts[word] + (np.arange(len(word)) - first[word]) * PART
+    return at, np.minimum(at + PART, ends[word]), ends[word], first[begin]
+
+
+def _sequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of each part, the table row of the ``size`` bytes from there, and whether the word is that long."""
+    lengths = ends - starts
+    at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    code, h = codes(3), np.zeros(len(at), np.uint64)
+    for k in range(size):
+        h = h * np.uint64(BASE) + code[data[np.minimum(at + k, len(data) - 1)]]
+    return _row(mix(h + np.uint64(100 + size))), at + size <= np.repeat(whole, lengths)
+
+
+def read_words(data: np.ndarray, offsets: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows of each word's inputs, and the index of each text's first word, with the end last.
+
+    ``telling`` says for each length and row how much more often that sequence is in toxic texts.
+    """
+    data = _FOLD[data]
+    starts, ends, whole, begin = _parts(data, offsets)
+    rows = [_row(word_hashes(data, starts, ends))]
     code, edge = codes(3), np.zeros(len(starts), np.uint64)
     for k in range(5):
         at = starts + k
         edge = edge * np.uint64(BASE) + np.where(at < ends, code[data[np.minimum(at, len(data) - 1)]], np.uint64(7))
         if k >= 2:
-            hashes.append(mix(edge + np.uint64(k)))
+            rows.append(_row(mix(edge + np.uint64(k))))
     edge = np.zeros(len(starts), np.uint64)
     for k in range(1, 4):
         at = ends - k
         edge = edge * np.uint64(BASE) + np.where(at >= starts, code[data[at]], np.uint64(7))
-    hashes.append(mix(edge + np.uint64(9)))
-    return np.stack([(h >> np.uint64(64 - 18)).astype(np.int32) for h in hashes], 1), begin
+    rows.append(_row(mix(edge + np.uint64(9))))
+    lengths = ends - starts
+    for size, value in zip(GRAMS, telling):
+        chosen = np.zeros(len(starts), np.int32)
+        if len(starts):
+            found, fits = _sequences(data, starts, ends, whole, size)
+            v = np.where(fits, value[found], -np.inf)
+            best = np.repeat(np.maximum.reduceat(v, np.cumsum(lengths) - lengths), lengths)
+            hit = np.flatnonzero((v == best) & fits)[::-1]
+            # The first of equals is written last.
+            chosen[np.repeat(np.arange(len(starts)), lengths)[hit]] = found[hit]
+        rows.append(chosen)
+    return np.stack(rows, 1), begin
+
+
+def telling_sequences(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, least_texts: int) -> np.ndarray:
+    """How much more often each sequence of bytes is in toxic texts, as a logarithm; 0 if it is in few texts."""
+    toxic, both = (np.zeros((len(GRAMS), ROWS), np.int64) for _ in range(2))
+    for a, b in runs(offsets, STRETCH):
+        part = _FOLD[data[offsets[a] : offsets[b]]]
+        starts, ends, whole, begin = _parts(part, offsets[a : b + 1] - offsets[a])
+        text = np.repeat(np.repeat(np.arange(a, b), np.diff(begin)), ends - starts)
+        for i, size in enumerate(GRAMS):
+            found, fits = _sequences(part, starts, ends, whole, size)
+            seen = np.unique(text[fits] * ROWS + found[fits])
+            both[i] += np.bincount(seen % ROWS, minlength=ROWS)
+            toxic[i] += np.bincount(seen[labels[seen // ROWS] == 1] % ROWS, minlength=ROWS)
+    share = labels.mean()
+    return np.where(both >= least_texts, np.log((toxic + 3 * share) / ((both + 3) * share)), 0).astype(np.float32)
 
 
 def windows(text_begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +141,7 @@ class Network:
             "out": normal(2 * HIDDEN),
             "out_bias": np.zeros(1, np.float32),
         }
+        self.telling = np.zeros((len(GRAMS), ROWS), np.float32)
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         """One row per word, and a row of zeros at the end for what follows a text."""
@@ -168,13 +230,38 @@ class Network:
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Score of each text: its highest window's; 0 for texts without words."""
         out = np.zeros(len(offsets) - 1)
-        for a, b in runs(offsets, 1 << 19):
-            rows, begin = read_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        for a, b in runs(offsets, STRETCH):
+            part = data[offsets[a] : offsets[b]]
+            if len(part) > STRETCH:
+                out[a] = self._score_long(part)
+                continue
+            rows, begin = read_words(part, offsets[a : b + 1] - offsets[a], self.telling)
             gates, (at, text) = self.gates(self.inputs(rows)), windows(begin)
             for i in range(0, len(at), 1024):
                 np.maximum.at(out, text[i : i + 1024] + a, _sigmoid(self.logits(gates, at[i : i + 1024])[0].astype(np.float64)))
         return out
 
+    def _score_long(self, data: np.ndarray) -> float:
+        """The score of one text, read in stretches; its windows are those of the whole text."""
+        best, rows, at = -np.inf, np.zeros((0, INPUTS), np.int32), 0
+        while at < len(data):
+            stretch = data[at : at + STRETCH]
+            if at + STRETCH < len(data):
+                breaks = np.flatnonzero(_BREAKS[stretch[-4096:]])
+                # Within a longer word, the next stretch takes up the sequences that this one cuts.
+                stretch = stretch[: len(stretch) - 4096 + breaks[-1] + 1] if len(breaks) else stretch
+                at += len(stretch) - (0 if len(breaks) else max(GRAMS) - 1)
+            else:
+                at = len(data)
+            rows = np.concatenate([rows, read_words(stretch, np.array([0, len(stretch)]), self.telling)[0]])
+            whole = max(0, (len(rows) - WINDOW) // STRIDE + 1)
+            if whole:
+                best = max(best, self.window_logits(rows, np.arange(whole)[:, None] * STRIDE + np.arange(WINDOW)).max())
+                rows = rows[whole * STRIDE :]
+        if len(rows) > (WINDOW - STRIDE if best > -np.inf else 0):
+            best = max(best, self.window_logits(rows, np.where(np.arange(WINDOW) < len(rows), np.arange(WINDOW), -1)[None]).max())
+        return float(_sigmoid(np.float64(best))) if best > -np.inf else 0.0
+
 
 def fit(texts: list[str], labels: np.ndarray, seed: int = 1, passes: int = 8, batch: int = 128, least_texts: int = 4) -> Network:
     """Fit the network on whole texts.
@@ -192,7 +279,10 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 1, passes: int = 8, ba
         net.p["out_bias"][:] = 4 if labels.any() else -4
         return net
     encoded = text_bytes(pa.array(texts, pa.large_string()))
-    rows, begin = read_words(*encoded)
+    data, offsets = encoded
+    net.telling = telling_sequences(data, offsets, labels, least_texts)
+    read = [read_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], net.telling) for a, b in runs(offsets, STRETCH)]
+    rows, begin = np.concatenate([r for r, _ in read]), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in read]))])
     at, text = windows(begin)
     table = net.p["table"]
     owner = np.repeat(np.arange(len(texts)), np.diff(begin)).astype(np.int64) * ROWS
@@ -203,6 +293,7 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 1, passes: int = 8, ba
         both += np.bincount(seen % ROWS, minlength=ROWS)
         toxic += np.bincount(seen[labels[seen // ROWS] == 1] % ROWS, minlength=ROWS)
     used, share = both >= least_texts, labels.mean()
+    used[0] = False  # words too short for a sequence
     table[used] = 0.05 * r.standard_normal((int(used.sum()), DIM))
     # The first number starts as how much more often the input is in toxic texts.
     table[used, 0] = np.log((toxic[used] + 3 * share) / ((both[used] + 3) * share))

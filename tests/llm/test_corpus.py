@@ -12,6 +12,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert held == [i for i, *_ in rows if zlib.crc32(str(i).encode()) % 5 == 0]
     assert np.mean([got[i].predicted == rows[i][2] for i in held]) > 0.95
 
+    net = toxicity.fit([t for _, t, _ in rows], np.array([x for *_, x in rows]))
+    score = lambda *texts: net.score(*toxicity.text_bytes(pa.array(texts)))
+    # The made-up insult in the middle of a long word, and in a text without spaces.
+    inside = " ".join(WORDS[:9]) + " superblarghood"
+    assert (score(inside, "".join(WORDS * 9) + "grumfing" + "".join(WORDS * 9)) > 0.5).all()
+    assert score(inside.replace("blarg", "amber"))[0] < 0.5
+
+
+def test_long_texts_are_scored_in_stretches(monkeypatch):
+    """Made-up texts; the score of a text doesn't depend on how much of it is read at once."""
+    r = random.Random(5)
+    net = toxicity.fit([" ".join(r.choices(WORDS, k=20) + ["blarg"] * (i % 2)) for i in range(300)], np.arange(300) % 2)
+    texts = [" ".join(r.choices(WORDS, k=k) + ["blarg"] * (k % 2)) for k in (2000, 2001, 2008, 2015, 3333)]
+    at_once = net.score(*toxicity.text_bytes(pa.array(texts)))
+    monkeypatch.setattr(toxicity, "STRETCH", 5000)
+    assert net.score(*toxicity.text_bytes(pa.array(texts))) == pytest.approx(at_once, abs=1e-5)
+    assert net.score(*toxicity.text_bytes(pa.array([" " * 9000, "x" * 9000])))[0] == 0
+
 
 def test_search_equals_brute_force(spark):
     r = random.Random(2)
