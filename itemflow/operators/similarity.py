@@ -1,12 +1,11 @@
 """Item-item similarity from (user, item, preference) rows.
 
-Pairs of items are found by a self-join of the preferences on the user (plus any
-``by`` columns, such as a snapshot day), keeping ``item_a < item_b`` so each
-unordered pair is produced once per common user. The join is a
-:func:`~itemflow.operators.skew.grid_join`, so one very active user is spread
-over many tasks. Per-item statistics (norm, user count) are attached to the
-preference rows *before* pairing, which lets the pair aggregation carry them
-instead of joining the large pair table back to the items twice.
+Pairs of items are by far the largest intermediate, so they are never shuffled
+(:func:`pair_sums`). Items are cut into blocks by a hash, and one task pairs the
+items of two blocks: it gets each user's items in them as two lists, makes the
+pairs, sums them and looks up the items' statistics. A very active user's pairs
+spread over all tasks, while only its lists travel. With ``by`` columns, such as a
+snapshot day, only preferences with equal values there are paired.
 
 Cosine (Sarwar et al., WWW 2001) uses norms over all users of an item:
 
@@ -15,9 +14,10 @@ Cosine (Sarwar et al., WWW 2001) uses norms over all users of an item:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.text import is_finite
@@ -87,24 +87,60 @@ def co_held_pairs(
     )
 
 
-def _pair_aggregate(prefs: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
-    """Per co-held pair: dot product and number of common users.
+def _task(x: Column, y: Column) -> Column:
+    """The number of the task that pairs the blocks x and y."""
+    low, high = F.least(x, y), F.greatest(x, y)
+    return (high * (high + 1) / 2 + low).cast("int")
 
-    The pair rows carry only ids and one product, so the shuffle that groups
-    them stays narrow; per-item statistics are joined to the (much smaller)
-    aggregated pairs afterwards.
+
+def block_count(pairs: int, least: int, block_rows: int) -> int:
+    """Into how many blocks to cut the items, so that at least ``least`` tasks make up to about ``block_rows`` squared pairs each."""
+    tasks = max(least, pairs // block_rows**2 + 1)
+    return math.ceil((math.sqrt(8 * tasks + 1) - 1) / 2)
+
+
+def pair_sums(
+    prefs: DataFrame, stats: DataFrame, sums: Sequence[Column], by: Sequence[str] = (), block_rows: int = DEFAULT_BLOCK_ROWS, values: Sequence[str] = ("pref",)
+) -> DataFrame:
+    """Every co-held pair of items with ``sums`` over its common users, and both items' statistics.
+
+    ``prefs`` must be unique per (by, user, item). ``stats`` has a row (by,
+    item_id, norm2, users) for each item to pair. ``sums`` are aggregates of both
+    items' ``values`` (pref_a, pref_b) that don't change when the items swap places.
+    Columns: by, item_a, item_b (item_a < item_b), the sums, norm2_a, norm2_b,
+    users_a, users_b, the statistics in any order.
     """
-    pairs = co_held_pairs(prefs, by, block_rows)
-    return pairs.groupBy(*by, "item_a", "item_b").agg(
-        F.sum(F.col("pref_a") * F.col("pref_b")).alias("dot"),
-        F.count(F.lit(1)).alias("co_users"),
+    users = [*by, "user_id"]
+    held = prefs.groupBy(*users).agg(F.count(F.lit(1)).alias("n"))
+    made = held.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    blocks = block_count(int(made), int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions")), block_rows)
+    tasks = blocks * (blocks + 1) // 2
+    # Short numbers of fixed size are far cheaper to move and to sum by than ids.
+    numbered = stats.withColumn("no", F.monotonically_increasing_id()).withColumn("_block", F.pmod(F.xxhash64(*by, "item_id"), F.lit(blocks)).cast("long"))
+    items = materialize(numbered, "item-statistics")
+
+    coded = prefs.join(items.select(*by, "item_id", "no", "_block"), [*by, "item_id"]).repartition(*users)
+    lists = coded.groupBy(*users, "_block").agg(F.collect_list(F.struct("no", *values)).alias("_held"))
+    x, y = (lists.select(*users, F.col("_block").alias(f"_{k}"), F.col("_held").alias(f"_held_{k}")) for k in "xy")
+    both = x.join(y, users).where((F.col("_x") < F.col("_y")) | ((F.col("_x") == F.col("_y")) & (F.size("_held_x") > 1)))
+    both = both.select(_task(F.col("_x"), F.col("_y")).alias("_task"), (F.col("_x") == F.col("_y")).alias("_same"), "_held_x", "_held_y").repartitionById(tasks, "_task")
+    pairs = both.select("_task", "_same", "_held_y", F.inline("_held_x").alias("_no_x", *[f"{c}_a" for c in values]))
+    pairs = pairs.select("_task", "_same", "_no_x", *[f"{c}_a" for c in values], F.inline("_held_y").alias("_no_y", *[f"{c}_b" for c in values]))
+    pairs = pairs.where(~F.col("_same") | (F.col("_no_x") < F.col("_no_y")))
+    summed = pairs.groupBy("_task", F.least("_no_x", "_no_y").alias("_no_a"), F.greatest("_no_x", "_no_y").alias("_no_b")).agg(*sums)
+
+    # Each task gets the statistics of its two blocks.
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")), lambda k: _task(k, F.col("_block")))
+    copies = items.withColumn("_task", F.explode(every)).drop("_block").repartitionById(tasks, "_task")
+    a, b = (copies.select("_task", *[F.col(c).alias(f"_{c}_{k}") for c in ("no", "item_id")], *[F.col(c).alias(f"{c}_{k}") for c in ("norm2", "users")], *(by if k == "a" else [])) for k in "ab")
+    found = summed.join(a.hint("shuffle_hash"), ["_task", "_no_a"]).join(b.hint("shuffle_hash"), ["_task", "_no_b"])
+    return found.withColumns({"item_a": F.least("_item_id_a", "_item_id_b"), "item_b": F.greatest("_item_id_a", "_item_id_b")}).drop(
+        "_task", "_no_a", "_no_b", "_item_id_a", "_item_id_b"
     )
 
 
-def _with_item_stats(pairs: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    sa = stats.select(*by, F.col("item_id").alias("item_a"), F.col("norm2").alias("norm2_a"), F.col("users").alias("users_a"))
-    sb = stats.select(*by, F.col("item_id").alias("item_b"), F.col("norm2").alias("norm2_b"), F.col("users").alias("users_b"))
-    return pairs.join(sa, [*by, "item_a"]).join(sb, [*by, "item_b"])
+def _co_users() -> Column:
+    return F.count(F.lit(1)).alias("co_users")
 
 
 def _cosine(dot: str, norm2_a: str, norm2_b: str) -> F.Column:
@@ -122,7 +158,7 @@ def cosine_similarity(
     """
     p = _prepared(prefs, by)
     stats = _item_stats(p, by).where(F.col("norm2") > 0)
-    agg = _with_item_stats(_pair_aggregate(p, by, block_rows), stats, by)
+    agg = pair_sums(p, stats, [F.sum(F.col("pref_a") * F.col("pref_b")).alias("dot")], by, block_rows)
     return agg.select(
         *by,
         "item_a",
@@ -136,8 +172,7 @@ def cooccurrence(
 ) -> DataFrame:
     """Number of distinct users holding both items of each co-held pair: co_users."""
     p = _prepared(prefs, by)
-    pairs = co_held_pairs(p, by, block_rows)
-    return pairs.groupBy(*by, "item_a", "item_b").agg(F.count(F.lit(1)).alias("co_users"))
+    return pair_sums(p, _item_stats(p, by), [_co_users()], by, block_rows).select(*by, "item_a", "item_b", "co_users")
 
 
 def jaccard_similarity(
@@ -145,7 +180,7 @@ def jaccard_similarity(
 ) -> DataFrame:
     """Jaccard similarity of the user sets of each co-held pair."""
     p = _prepared(prefs, by)
-    agg = _with_item_stats(_pair_aggregate(p, by, block_rows), _item_stats(p, by), by)
+    agg = pair_sums(p, _item_stats(p, by), [_co_users()], by, block_rows)
     return agg.select(
         *by,
         "item_a",
@@ -175,12 +210,8 @@ def pair_measures(
         *users, "item_id", "pref", F.when(F.abs(off) > ZERO, off).otherwise(0.0).alias("centred")
     )
     gap = F.col("pref_a") - F.col("pref_b")
-    pairs = co_held_pairs(p, by, block_rows, ["pref", "centred"]).groupBy(*by, "item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("co_users"),
-        F.sum(gap * gap).alias("gap2"),
-        F.sum(F.col("centred_a") * F.col("centred_b")).alias("dot"),
-    )
-    x = _with_item_stats(pairs, _item_stats(p.withColumn("pref", F.col("centred")), by), by)
+    sums = [_co_users(), F.sum(gap * gap).alias("gap2"), F.sum(F.col("centred_a") * F.col("centred_b")).alias("dot")]
+    x = pair_sums(p, _item_stats(p.withColumn("pref", F.col("centred")), by), sums, by, block_rows, ["pref", "centred"])
     norms = F.sqrt("norm2_a") * F.sqrt("norm2_b")
     cosine = _cosine("dot", "norm2_a", "norm2_b")
     return x.select(

@@ -45,3 +45,11 @@ def test_scoring_sums_where_contributions_are_made(spark, small_dir):
     assert final < join and not any("Exchange" in l for l in lines[final:join])
     # Of each side, only the copies for the blocks are shuffled.
     assert sum("REPARTITION_BY_NUM" in l for l in lines[join:]) == sum("Exchange hash" in l for l in lines[join:]) + 2 == 2
+
+
+def test_item_pairs_are_summed_where_they_are_made(spark, small_dir):
+    for query in (recommender.item_similarity_cosine, recommender.item_similarity_jaccard, recommender.item_similarity_other_methods):
+        lines = plan(query(spark, small_dir)).splitlines()
+        made = next(i for i, l in enumerate(lines) if "Generate inline(_held_y" in l)
+        assert sum("ShuffledHashJoin" in l for l in lines[:made]) == 2
+        assert not any("Exchange" in l for l in lines[:made])
