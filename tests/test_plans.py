@@ -53,3 +53,11 @@ def test_item_pairs_are_summed_where_they_are_made(spark, small_dir):
         made = next(i for i, l in enumerate(lines) if "Generate inline(_held_y" in l)
         assert sum("ShuffledHashJoin" in l for l in lines[:made]) == 2
         assert not any("Exchange" in l for l in lines[:made])
+
+
+def test_candidates_are_summed_and_compared_where_they_are_made(spark, small_dir):
+    for query in (recommender.score_candidates, recommender.exclude_seen):
+        lines = plan(query(spark, small_dir)).splitlines()
+        joined = max(i for i, l in enumerate(lines) if "ShuffledHashJoin" in l)
+        assert sum("HashAggregate" in l for l in lines[:joined]) == 2
+        assert not any("Exchange" in l for l in lines[:joined])
