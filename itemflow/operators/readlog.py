@@ -7,13 +7,17 @@ and its device id is a non-empty token of ASCII letters, digits, '-', '_' and
 '|'. Ids are never trimmed or case-folded.
 
 Distinct rows are found by a hash aggregate on every column, which removes
-repeats map-side before the shuffle; the per (device, article) count is a
+repeats map-side before the shuffle. Where only ids and times are used
+afterwards, the long texts of a row (its url and payload) take part as two
+hashes and are not shuffled. The per (device, article) count is a
 second aggregate whose partial step collapses a device that reads one article
 many times before it reaches a single task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +46,30 @@ def dedupe(log: DataFrame) -> DataFrame:
     return log.dropDuplicates()
 
 
+READ_COLUMNS = ["user_id", "article_id", "from_article_id", "epoch_s"]
+
+
+def distinct_reads(log: DataFrame, columns: Sequence[str] = READ_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
+    """Some ``columns`` of each distinct row (rows equal in every column are one).
+
+    The other columns are told apart by 128 bits of hashes, among rows that are equal in ``columns``.
+    The result is dealt to tasks ``by`` some of the columns, so that it can be grouped by them without another shuffle.
+    """
+    kept = [c for c in columns if c in log.columns]
+    rest = [c for c in log.columns if c not in kept]
+    # A null leaves a hash as it is, so where the nulls stand is hashed too.
+    told = [F.xxhash64(F.lit(seed), *[F.isnull(c) for c in rest], *rest).alias(f"_hash_{seed}") for seed in (1, 2)]
+    short = log.select(*kept, *told)
+    return (short.repartition(*by) if by else short).dropDuplicates().select(*kept)
+
+
 def is_usable() -> Column:
     return F.col("article_id").rlike(ARTICLE_ID) & F.col("user_id").rlike(USABLE_DEVICE)
 
 
 def usable_reads(log: DataFrame) -> DataFrame:
-    """Distinct rows that name a catalogue-shaped article and a clean device id."""
-    return dedupe(log.where(is_usable()))
+    """``READ_COLUMNS`` of the distinct rows that name a catalogue-shaped article and a clean device id."""
+    return distinct_reads(log.where(is_usable()))
 
 
 def count_preferences(reads: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.functions.text import ARTICLE_ID
-from itemflow.operators.readlog import USABLE_DEVICE, dedupe
+from itemflow.operators.readlog import USABLE_DEVICE, distinct_reads
 from itemflow.workspace import materialize
 
 PAUSE_SECONDS = 1800
@@ -34,14 +34,15 @@ def reading_visits(log: DataFrame, pause_s: int = PAUSE_SECONDS, slot_s: int = S
     client time and a clean device id; list pages belong to visits too. The result
     does not depend on ``slot_s``.
     """
-    used = dedupe(log.where(F.col("epoch_s").isNotNull() & F.col("user_id").rlike(USABLE_DEVICE)))
+    slot = ["user_id", "_slot"]
+    timed = log.where(F.col("epoch_s").isNotNull() & F.col("user_id").rlike(USABLE_DEVICE)).withColumn("_slot", F.floor(F.col("epoch_s") / slot_s))
+    used = distinct_reads(timed, [*slot, "epoch_s", "article_id"], by=slot)
     item = F.when(F.col("article_id").rlike(ARTICLE_ID), F.col("article_id")).alias("item_id")
-    moments = used.groupBy("user_id", "epoch_s", item).agg(F.count(F.lit(1)).alias("rows"))
-    moments = moments.withColumn("_slot", F.floor(F.col("epoch_s") / slot_s))
-    pieces = materialize(_with_run_start(moments, ["user_id", "_slot"], "epoch_s", "epoch_s", pause_s, "_piece").drop("_slot"), "visit-pieces")
+    moments = used.groupBy(*slot, "epoch_s", item).agg(F.count(F.lit(1)).alias("rows"))
+    pieces = materialize(_with_run_start(moments, slot, "epoch_s", "epoch_s", pause_s, "_piece").drop("_slot"), "visit-pieces")
     spans = pieces.groupBy("user_id", "_piece").agg(F.max("epoch_s").alias("_end"), F.sum("rows").alias("rows"))
     spans = materialize(_with_run_start(spans, ["user_id"], "_piece", "_end", pause_s, "_visit"), "visit-spans")
-    held = pieces.where(F.col("item_id").isNotNull()).select("user_id", "_piece", "item_id").distinct()
+    held = pieces.where(F.col("item_id").isNotNull()).select("user_id", "_piece", "item_id").repartition("user_id", "_piece").distinct()
     held = held.join(spans.select("user_id", "_piece", "_visit"), ["user_id", "_piece"]).select("user_id", "_visit", "item_id").distinct()
     held = materialize(held, "visit-articles")
     visits = spans.groupBy("user_id", "_visit").agg(F.max("_end").alias("_end"), F.sum("rows").alias("rows"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from itemflow.operators.readlog import distinct_reads, log_preferences
 from itemflow.plans import logs, recommender
+from itemflow.workspace import table
 
 
 def plan(df) -> str:
@@ -61,3 +63,16 @@ def test_candidates_are_summed_and_compared_where_they_are_made(spark, small_dir
         joined = max(i for i, l in enumerate(lines) if "ShuffledHashJoin" in l)
         assert sum("HashAggregate" in l for l in lines[:joined]) == 2
         assert not any("Exchange" in l for l in lines[:joined])
+
+
+def test_long_log_texts_are_not_shuffled(spark, small_dir):
+    lines = plan(log_preferences(table(spark, small_dir, "read_log"))).splitlines()
+    moved = [l for l in lines if "HashAggregate" in l or "Exchange" in l]
+    assert moved and not any("props" in l or "url" in l for l in moved)
+
+
+def test_reads_are_told_apart_by_every_column(spark):
+    # Made-up rows: equal ids and times, with texts and nulls that only differ in where they stand.
+    rows = [("a", 1, "x", None), ("a", 1, None, "x"), ("a", 1, "x", None), ("a", 1, None, None), ("a", 1, "xy", ""), ("a", 1, "x", "y")]
+    log = spark.createDataFrame(rows, "user_id string, epoch_s long, url string, props string")
+    assert [tuple(r) for r in distinct_reads(log).collect()] == [("a", 1)] * 5
