@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from itemflow.llm import exact_dedup, ngram_join, phrase_dedup, suffix_dedup
+from itemflow.llm.common import likely_among
 
 SCHEMA = "doc_id long, text string, lang string, n long, gram string, row long"
 
@@ -140,3 +141,13 @@ def test_edited_copies_of_a_text_without_the_smallest_id(spark):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
     got = {row.component_id for row in ngram_join.near_duplicates(docs).collect()}
     assert got == {0}
+
+
+def test_rows_that_no_join_needs_are_found_without_moving_them(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "'t' as text")
+    ids = spark.createDataFrame([(i,) for i in range(0, 2000, 10)] + [(None,)], "doc_id int")
+    likely = likely_among(rows, ids, "doc_id")
+    among, others = ({r.doc_id for r in x.collect()} for x in (likely, likely_among(rows, ids, "doc_id", "left_anti")))
+    assert among >= set(range(0, 2000, 10)) and len(among) < 200 + 20_000 / 8
+    assert None in others and among | others == {r.doc_id for r in rows.collect()} and not among & others
+    assert "hashpartitioning(doc_id" not in likely._jdf.queryExecution().toString()
