@@ -80,6 +80,14 @@ def test_packing_holds_every_token_once(spark):
     assert lengths["length"] > 0.9 * lengths["sequence_length"]
 
 
+def test_toxicity_passes_few_rows_on_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1800)), "text": [f"made up {i}" for i in range(1799)] + [None]})
+    net = toxicity.fit(["made up"], np.zeros(1))
+    kept = list(toxicity._keep_clean(net, "text")(iter([batch])))
+    assert max(b.num_rows for b in kept) <= toxicity.ROWS_AT_ONCE < 1800
+    assert pa.Table.from_batches(kept).to_pydict() == batch.to_pydict()
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts; the made-up word families grumf* and blarg* stand for insults."""
     r = random.Random(1)
