@@ -1,0 +1,161 @@
+"""The best candidates of users in one block of a product of preferences and edges.
+
+Spark deals users and candidates to blocks (:func:`itemflow.operators.recommend.top_unseen`);
+the functions here sum the candidates of one block and keep each user's best. The edges
+of the block are held as arrays, the users stream past them.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Executors get these functions with their tasks, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Candidate rows made at once, and places for users' sums, at most, roughly: both bound a task's memory.
+ROWS_AT_ONCE = 1 << 16
+PLACES = 1 << 23
+
+BEST_SCHEMA = "user long, candidate long, score double, group long"
+
+
+def _spread(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The ``n`` indices from each of ``begin`` on, one range after the other."""
+    return np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
+
+
+def _find(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``ids`` stand in ``sorted_ids``, and whether they do."""
+    if not len(sorted_ids):
+        return np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
+    at = np.minimum(np.searchsorted(sorted_ids, ids), len(sorted_ids) - 1)
+    return at, sorted_ids[at] == ids
+
+
+def _starts(ids: np.ndarray) -> np.ndarray:
+    """Where each run of equal ids begins."""
+    return np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+
+
+class Edges:
+    """One block's edges, sorted by item."""
+
+    def __init__(self, item: np.ndarray, candidate: np.ndarray, similarity: np.ndarray, group: np.ndarray):
+        first = _starts(item)
+        self.items, self.begin = item[first], np.append(first, len(item))
+        self.candidates, at, self.to = np.unique(candidate, return_index=True, return_inverse=True)
+        self.groups, self.similarity = group[at], similarity
+        self.users_at_once = min(max(PLACES // max(len(self.candidates), 1), 1), ROWS_AT_ONCE)
+        places = self.users_at_once * len(self.candidates)
+        self.place, self.held = np.zeros(places, np.int32), np.zeros(places, bool)
+
+    def best(self, user: np.ndarray, item: np.ndarray, value: np.ndarray, counts: np.ndarray, n: int, min_score: float | None, grouped: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """The ``n`` best of users whose rows are sorted by user; rows that don't count only mark their item as held."""
+        at, known = _find(self.items, item)
+        made = np.where(known & counts, self.begin[at + 1] - self.begin[at], 0) if len(self.items) else np.zeros(len(item), np.int64)
+        first = np.append(_starts(user), len(user))
+        total = np.append(0, np.cumsum(made))[first]
+        a = 0
+        while a < len(first) - 1:
+            b = max(int(np.searchsorted(total, total[a] + ROWS_AT_ONCE, "right")) - 1, a + 1)
+            b = min(b, a + self.users_at_once, len(first) - 1)
+            rows = slice(first[a], first[b])
+            if total[b] > total[a]:
+                yield self._best(user[rows], item[rows], value[rows], self.begin[at[rows]], made[rows], n, min_score, grouped)
+            a = b
+
+    def _best(self, user: np.ndarray, item: np.ndarray, value: np.ndarray, begin: np.ndarray, made: np.ndarray, n: int, min_score: float | None, grouped: bool) -> tuple[np.ndarray, ...]:
+        users, size = user[_starts(user)], len(self.candidates)
+        base = np.searchsorted(users, user) * size
+        edge = _spread(begin, made)
+        key = np.repeat(base, made) + self.to[edge]
+        # The last row of each user and candidate stands for all of them.
+        rows = np.arange(len(key), dtype=np.int32)
+        self.place[key] = rows
+        last = self.place[key]
+        stands = last == rows
+        with np.errstate(all="ignore"):
+            score = np.bincount((np.cumsum(stands) - 1)[last], np.repeat(value, made) * self.similarity[edge])
+        key = key[stands]
+
+        at, known = _find(self.candidates, item)
+        own = (base + at)[known]
+        self.held[own] = True
+        keep = ~self.held[key]
+        self.held[own] = False
+        if min_score is not None:
+            keep &= ~(score <= min_score)
+        key, score = key[keep], score[keep]
+        owner, candidate = np.divmod(key, size)
+        rank = rank_keys(score)
+        if grouped:
+            order = np.lexsort((candidate, -rank, self.groups[candidate], owner))
+            group, whose = self.groups[candidate][order], owner[order]
+            order = np.sort(order[np.append(True, (group[1:] != group[:-1]) | (whose[1:] != whose[:-1]))[: len(order)]])
+            owner, candidate, score, rank = owner[order], candidate[order], score[order], rank[order]
+
+        # Nothing below a user's n-th best score needs sorting.
+        first = np.append(_starts(owner), len(owner))
+        held = np.diff(first)
+        least = np.full(len(held), -np.inf)
+        for i in np.flatnonzero(held > n):
+            least[i] = np.partition(rank[first[i] : first[i + 1]], held[i] - n)[held[i] - n]
+        keep = rank >= np.repeat(least, held)
+        owner, candidate, score, rank = owner[keep], candidate[keep], score[keep], rank[keep]
+        order = np.lexsort((candidate, -rank, owner))
+        first = _starts(owner)
+        nth = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
+        order = order[nth < n]
+        return users[owner[order]], self.candidates[candidate[order]], score[order], self.groups[candidate[order]]
+
+
+def rank_keys(score: np.ndarray, decimals: int = 9) -> np.ndarray:
+    """Scores rounded for ranking, as Spark orders them: not-a-number is above infinity."""
+    with np.errstate(all="ignore"):
+        return np.nan_to_num(np.rint(score * 10.0**decimals), nan=np.inf, posinf=np.finfo(float).max, neginf=np.finfo(float).min)
+
+
+def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).fill_null(0).to_numpy(zero_copy_only=False)
+
+
+def best_of_block(n: int, min_score: float | None, grouped: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from the rows of a block (user, item, candidate, value, group) to each user's ``n`` best candidates (``BEST_SCHEMA``).
+
+    The edges, without user, come first and by item; then preference rows (user, item, value) by user.
+    """
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+        edges, rest = None, None
+
+        def found(rows: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+            for columns in edges.best(*rows, n, min_score, grouped):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["user", "candidate", "score", "group"])
+
+        for batch in batches:
+            until = batch.column("user").null_count
+            if until:
+                part = batch.slice(0, until)
+                links.append(tuple(_column(part, c).copy() for c in ("item", "candidate", "value", "group")))
+            if until == batch.num_rows:
+                continue
+            if edges is None:
+                edges = Edges(*(np.concatenate(c) for c in zip(*links)))
+                links.clear()
+            batch = batch.slice(until)
+            rows = (*(_column(batch, c) for c in ("user", "item", "value")), batch.column("value").is_valid().to_numpy(zero_copy_only=False))
+            rows = rows if rest is None else tuple(np.concatenate(c) for c in zip(rest, rows))
+            # The last user's rows may go on in the next batch.
+            whole = np.searchsorted(rows[0], rows[0][-1])
+            rest = tuple(c[whole:].copy() for c in rows)
+            yield from found(tuple(c[:whole] for c in rows))
+        if rest is not None:
+            yield from found(rest)
+
+    return best

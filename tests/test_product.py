@@ -1,0 +1,68 @@
+"""The arrays that sum one block of candidates, against plain dictionaries."""
+
+from __future__ import annotations
+
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from itemflow.operators import product
+from itemflow.operators import recommend as rec
+
+
+def expected(links, held, groups, n, min_score):
+    sums, best = {}, {}
+    for user, item, value in held:
+        for a, b, s in links:
+            if a == item and value is not None:
+                sums[user, b] = sums.get((user, b), 0.0) + value * s
+    seen = {(u, i) for u, i, _ in held}
+    for (user, c), score in sums.items():
+        if (user, c) not in seen and (min_score is None or score > min_score):
+            best.setdefault(user, []).append((-round(score, 9), c))
+    out = []
+    for user, found in best.items():
+        named = set()
+        for key, c in sorted(found):
+            if groups is None or groups[c] not in named:
+                named.add(groups and groups[c])
+                out.append((user, c, -key))
+        out = [x for x in out if x[0] != user] + [x for x in out if x[0] == user][:n]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 1 << 20])
+@pytest.mark.parametrize("grouped, min_score", [(False, None), (True, None), (False, 2.0)])
+def test_best_of_block(monkeypatch, at_once, grouped, min_score):
+    monkeypatch.setattr(product, "ROWS_AT_ONCE", at_once)
+    rng = random.Random(at_once)
+    links = sorted((rng.randrange(12), rng.randrange(20), rng.choice([0.0, 0.5, 1.0, -1.0])) for _ in range(150))
+    held = sorted({(u, i): (u, i, rng.choice([None, 1.0, 2.0])) for u in range(15) for i in rng.sample(range(20), 5)}.values(), key=lambda r: r[:2])
+    groups = [c // 3 for c in range(20)]
+    table = pa.table(
+        {
+            "user": pa.array([None] * len(links) + [r[0] for r in held], pa.int64()),
+            "item": pa.array([r[0] for r in links] + [r[1] for r in held], pa.int64()),
+            "candidate": pa.array([r[1] for r in links] + [None] * len(held), pa.int64()),
+            "value": pa.array([r[2] for r in links] + [r[2] for r in held], pa.float64()),
+            "group": pa.array([groups[r[1]] for r in links] + [None] * len(held), pa.int64()),
+        }
+    )
+    # Small batches cut both the edges and the users' rows.
+    found = product.best_of_block(4, min_score, grouped)(iter(table.to_batches(max_chunksize=7)))
+    got = sorted((r["user"], r["candidate"], r["score"]) for b in found for r in b.to_pylist())
+    assert got == expected(links, held, groups if grouped else None, 4, min_score)
+
+
+def test_rank_keys_order_like_spark():
+    keys = product.rank_keys(np.array([1.0, np.inf, np.nan, -np.inf]))
+    assert list(np.argsort(-keys)) == [2, 1, 0, 3]
+
+
+def test_only_crowded_items_are_ranked(spark):
+    edges = spark.createDataFrame([("a", str(i), float(i)) for i in range(6)] + [("b", "1", 1.0), (None, "2", 1.0), ("b", "3", float("nan"))], "item_id string, neighbor_id string, similarity double")
+    few, many = (rec.best_neighbors(edges, 3, ranked_up_to=limit) for limit in (10, 0))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    assert few.count() == 5
