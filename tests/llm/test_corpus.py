@@ -142,6 +142,20 @@ def test_search_equals_brute_force(spark):
         assert [x.doc_id for x in sorted((x for x in found if x.query_id == q), key=lambda x: x["rank"])] == best
 
 
+def test_queries_stream_past_the_documents(spark, monkeypatch):
+    r = random.Random(3)
+    texts = [(i, " ".join(f"{'ab'[i % 2]}{int(r.paretovariate(0.5)) % 200}" for _ in range(i % 40))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {}
+    for common in (0, 512):
+        monkeypatch.setattr(search, "COMMON", common)
+        top = search.top_documents(docs, docs.select(F.col("doc_id").alias("query_id"), "text"), k=3, shard_bytes=10_000)
+        # No task gathers all queries.
+        assert "CoGroup" not in top._jdf.queryExecution().executedPlan().toString()
+        found[common] = sorted((x.query_id, x["rank"], x.doc_id, round(x.score, 6)) for x in top.collect())
+    assert found[0] == found[512] and len({x[0] for x in found[0]}) == 390
+
+
 def test_licenses(spark):
     rows = [
         (1, "Copyright (c) 2020 Example Authors\n\n" + MIT.upper().replace("LICENSE", "Licence").replace(",", " ")),
