@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemflow.llm import license_texts, mixing, packing, search, toxicity, url_templates
+from itemflow.llm.common import kept
 from itemflow.llm.license_library import MIT
 
 WORDS = "river stone cloud maple tiger lemon piano coral amber delta ember frost".split()
@@ -88,6 +89,12 @@ def test_toxicity_passes_few_rows_on_at_a_time():
     assert pa.Table.from_batches(kept).to_pydict() == batch.to_pydict()
 
 
+def test_toxicity_is_scored_without_what_earlier_steps_keep():
+    assert kept("words", lambda: 1) == kept("words", lambda: 2) == 1
+    assert list(toxicity._score(toxicity.Network())(iter([]))) == []
+    assert kept("words", lambda: 2) == 2
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts; the made-up word families grumf* and blarg* stand for insults."""
     r = random.Random(1)
